@@ -116,7 +116,7 @@ def default_key(spark: SparkSession, source_dir: str) -> DataFrame:
     d = (dims["dim_product"].filter(F.col("PRODUCT_REFERENCE_NUMBER") >= 1)
          .select(F.col("PRODUCT_ID").alias("__pid"), "PRODUCT_REFERENCE_NUMBER"))
     rows = S.dimension_rows(dims)["dim_product"]
-    return (lines.join(W._sized(d, rows), F.col("product_id") == F.col("__pid"), "left")
+    return (lines.join(W.sized_for_broadcast(d, rows), F.col("product_id") == F.col("__pid"), "left")
             .select("order_id", "product_id",
                     F.coalesce(F.col("PRODUCT_REFERENCE_NUMBER"), F.lit(-1)).cast("bigint")
                     .alias("PRODUCT_REFERENCE_NUMBER")))

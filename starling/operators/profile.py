@@ -55,30 +55,28 @@ def distinct_values(df: DataFrame, table: str) -> DataFrame:
     return _per_column(df, table, {"unique_values": lambda c: F.count_distinct(qcol(c))})
 
 
-def approx_distinct_values(df: DataFrame, table: str, rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
+def approx_distinct_values(df: DataFrame, table: str, rsd: float = 0.02,
+                           exact_below: int = 10_000) -> DataFrame:
     """Estimated distinct non-NULL values per column.
 
     A HyperLogLog++ sketch per column (relative standard deviation ``rsd``)
     in one pass; columns whose estimate is below ``exact_below`` are then
     counted exactly in a second pass, which is cheap because their values
-    are few.  Deterministic for a given input.
+    are few.  Only one number per column reaches the driver.  Deterministic
+    for a given input.
     """
-    est = _per_column(df, table, {"approx_unique_values":
-                                  lambda c: F.approx_count_distinct(qcol(c), rsd)})
-    small = [r["column_name"] for r in
-             est.filter(F.col("approx_unique_values") < exact_below)
-             .select("column_name").collect()]
-    est = est.select("table_name", "column_name",
-                     F.col("approx_unique_values").cast("double"))
-    if not small:
-        return est
-    exact = (_per_column(df.select([qcol(c) for c in small]), table,
-                         {"exact": lambda c: F.count_distinct(qcol(c))}))
-    return (est.join(exact, ["table_name", "column_name"], "left")
-            .select("table_name", "column_name",
-                    F.coalesce(F.col("exact").cast("double"),
-                               F.col("approx_unique_values")).alias("approx_unique_values")))
+    names = df.columns
+    est = df.agg(*[F.approx_count_distinct(qcol(c), rsd).alias(f"a{i}")
+                   for i, c in enumerate(names)]).first()
+    values = {c: float(est[f"a{i}"]) for i, c in enumerate(names)}
+    small = [c for c in names if values[c] < exact_below]
+    if small:
+        exact = df.agg(*[F.count_distinct(qcol(c)).alias(f"e{i}")
+                         for i, c in enumerate(small)]).first()
+        values.update({c: float(exact[f"e{i}"]) for i, c in enumerate(small)})
+    return df.sparkSession.createDataFrame(
+        [(table, c, values[c]) for c in names],
+        "table_name string, column_name string, approx_unique_values double")
 
 
 def bad_dates(df: DataFrame, table: str) -> DataFrame:

@@ -49,7 +49,7 @@ DIMENSION_KEYS = {
 }
 
 
-def _sized(df: DataFrame, rows: int | None) -> DataFrame:
+def sized_for_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
     """Broadcast hint for a side whose row count is known to be small."""
     return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
 
@@ -218,7 +218,7 @@ def _lookup(left: DataFrame, key: str, dim: DataFrame, dim_key: str, ref: str,
             rows: int | None) -> DataFrame:
     """Left outer lookup of ``ref`` by natural key; repeats multiply."""
     d = dim.filter(F.col(ref) >= 1).select(F.col(dim_key).alias(f"__{ref}_key"), ref)
-    return (left.join(_sized(d, rows), F.col(key) == F.col(f"__{ref}_key"), "left")
+    return (left.join(sized_for_broadcast(d, rows), F.col(key) == F.col(f"__{ref}_key"), "left")
             .drop(f"__{ref}_key"))
 
 
@@ -339,7 +339,7 @@ def revenue_by_type(orders: DataFrame, prices: DataFrame, products: DataFrame,
     placeholder_type = PRODUCT_PLACEHOLDER[3]
     d = dim_products.filter(F.col("PRODUCT_REFERENCE_NUMBER") >= 1).select(
         F.col("PRODUCT_ID").alias("__pid"), "PRODUCT_TYPE")
-    typed = products.join(_sized(d, dim_rows), F.col("product_id") == F.col("__pid"), "left")
+    typed = products.join(sized_for_broadcast(d, dim_rows), F.col("product_id") == F.col("__pid"), "left")
     lines = paired_lines(prices, typed, ["PRODUCT_TYPE"])
     o = orders.select(F.col("order_id").alias("__o_order"))
     joined = o.join(lines, F.col("__o_order") == F.col("__l_order"), "left")

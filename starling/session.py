@@ -40,6 +40,8 @@ def local_session(cores: int = 8, app: str = "starling") -> SparkSession:
     clock, adaptive execution, small shuffle fan-out, no web UI."""
     return (SparkSession.builder.master(f"local[{cores}]").appName(app)
             .config("spark.ui.enabled", "false")
+            .config("spark.ui.showConsoleProgress", "false")
+            .config("spark.driver.memory", "8g")
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.sql.shuffle.partitions", str(cores))
             .config("spark.sql.adaptive.enabled", "true")
