@@ -62,3 +62,22 @@ def union_fragments(fragments: Mapping[str, DataFrame],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def union_aligned(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of frames by column name with types aligned; a column
+    missing from a frame is NULL there.  Column order follows first sight."""
+    if not frames:
+        raise ValueError("union_aligned needs at least one frame")
+    columns: list[str] = []
+    for f in frames:
+        columns += [c for c in f.columns if c not in columns]
+    target = {c: common_type([f.schema[c].dataType for f in frames if c in f.columns])
+              for c in columns}
+    parts = [f.select(*[(qcol(c).cast(target[c]) if c in f.columns
+                         else F.lit(None).cast(target[c])).alias(c) for c in columns])
+             for f in frames]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
