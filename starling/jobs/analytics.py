@@ -73,3 +73,45 @@ def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue with a linear-trend forecast for the next six months."""
     history = monthly_sales_trend(spark, source_dir).select("month", "revenue")
     return A.forecast_monthly_revenue(history, horizon=6)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the staged tables stating what some jobs return.
+
+_ORDER_REVENUE = """
+clean_orders AS (SELECT DISTINCT order_id FROM (SELECT DISTINCT * FROM order_data)),
+clean_prices AS (
+  SELECT order_id,
+         CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'),
+                                     '([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+              THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END AS price,
+         TRY_CAST(NULLIF(regexp_extract(quantity, '[0-9]+\\.?[0-9]*', 0), '') AS DOUBLE) AS quantity
+  FROM (SELECT DISTINCT * FROM line_item_data_prices)),
+revenue AS (
+  SELECT o.order_id,
+         coalesce(sum(CAST(coalesce(p.price, 0.0) * coalesce(p.quantity, 0.0) AS DECIMAL(38,10))),
+                  0) AS revenue
+  FROM clean_orders o LEFT JOIN clean_prices p ON o.order_id = p.order_id
+  GROUP BY o.order_id)
+"""
+
+DELAY_IMPACT_SQL = "WITH " + _ORDER_REVENUE + """,
+worst AS (SELECT order_id, max(delay_in_days) AS delay
+          FROM (SELECT DISTINCT * FROM order_delays) GROUP BY order_id)
+SELECT CAST(coalesce(w.delay, 0) AS BIGINT) AS delay_days, count(*) AS orders,
+       CAST(sum(r.revenue) AS DOUBLE) AS revenue,
+       CAST(sum(r.revenue) AS DOUBLE) / count(*) AS avg_revenue
+FROM revenue r LEFT JOIN worst w ON r.order_id = w.order_id
+GROUP BY 1
+"""
+
+TOP_MERCHANTS_SQL = "WITH " + _ORDER_REVENUE + """,
+links AS (SELECT DISTINCT coalesce(merchant_id, 'UNKNOWN') AS MERCHANT_ID, order_id
+          FROM order_with_merchant_data
+          WHERE coalesce(merchant_id, 'UNKNOWN') <> 'UNKNOWN'),
+per AS (SELECT l.MERCHANT_ID, count(*) AS orders, sum(r.revenue) AS rev
+        FROM links l JOIN revenue r ON l.order_id = r.order_id GROUP BY l.MERCHANT_ID)
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, MERCHANT_ID ASC) AS INTEGER) AS rank,
+       MERCHANT_ID, orders, CAST(rev AS DOUBLE) AS revenue
+FROM per ORDER BY rev DESC, MERCHANT_ID ASC LIMIT 10
+"""

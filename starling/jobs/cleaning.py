@@ -194,3 +194,119 @@ def default_measure(spark: SparkSession, source_dir: str) -> DataFrame:
     df = T.parse_quantity(T.parse_currency(df))
     return df.select("order_id", F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
                      F.coalesce(F.col("quantity"), F.lit(0.0)).alias("quantity"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the staged tables (registered as views under their
+# names) stating what some of the jobs above return; used by the tests.
+
+DISTINCT_ORDER_ROWS_SQL = "SELECT DISTINCT * FROM order_data"
+
+ORDERS_WITHOUT_INDEX_SQL = """
+SELECT order_id, user_id, estimated_arrival, transaction_date, source_file FROM order_data
+"""
+
+CLEANED_ORDERS_SQL = """
+SELECT order_id, user_id, estimated_arrival, transaction_date, source_file
+FROM (SELECT DISTINCT * FROM order_data)
+"""
+
+CLEANED_PRODUCT_LINES_SQL = """
+SELECT order_id, product_id, source_file FROM (SELECT DISTINCT * FROM line_item_data_products)
+"""
+
+CLEANED_DELAYS_SQL = """
+SELECT order_id, delay_in_days, source_file FROM (SELECT DISTINCT * FROM order_delays)
+"""
+
+CLEANED_ORDER_MERCHANT_SQL = """
+SELECT coalesce(order_id, 'UNKNOWN') AS ORDER_ID, coalesce(merchant_id, 'UNKNOWN') AS MERCHANT_ID,
+       coalesce(staff_id, 'UNKNOWN') AS STAFF_ID, coalesce(source_file, 'UNKNOWN') AS SOURCE_FILE
+FROM (SELECT DISTINCT order_id, merchant_id, staff_id, source_file FROM order_with_merchant_data)
+"""
+
+CLEANED_PRODUCT_LIST_SQL = """
+SELECT coalesce(product_id, 'UNKNOWN') AS PRODUCT_ID, coalesce(product_name, 'UNKNOWN') AS PRODUCT_NAME,
+       coalesce(CASE WHEN product_type = 'toolss' THEN 'tools' ELSE product_type END, 'UNKNOWN')
+           AS PRODUCT_TYPE,
+       coalesce(source_file, 'UNKNOWN') AS SOURCE_FILE
+FROM (SELECT DISTINCT product_id, product_name, product_type, source_file FROM product_list)
+"""
+
+UPPER_USER_HEADERS_SQL = """
+SELECT user_id AS USER_ID, creation_date AS CREATION_DATE, name AS NAME, street AS STREET,
+       state AS STATE, city AS CITY, country AS COUNTRY, birthdate AS BIRTHDATE, gender AS GENDER,
+       device_address AS DEVICE_ADDRESS, user_type AS USER_TYPE, source_file AS SOURCE_FILE
+FROM user_data
+"""
+
+STAFF_WITHOUT_DROPPED_SQL = """
+SELECT row_index, staff_id, name, job_level, state, city, country, creation_date, source_file
+FROM staff_data
+"""
+
+CARDS_FILLED_SQL = """
+SELECT coalesce(user_id, 'UNKNOWN') AS user_id, coalesce(name, 'UNKNOWN') AS name,
+       credit_card_number, coalesce(issuing_bank, 'UNKNOWN') AS issuing_bank,
+       coalesce(source_file, 'UNKNOWN') AS source_file
+FROM user_credit_card
+"""
+
+MERCHANT_PHONE_DIGITS_SQL = """
+SELECT merchant_id,
+       TRY_CAST(NULLIF(regexp_replace(contact_number, '[^0-9]', '', 'g'), '') AS BIGINT)
+           AS contact_number
+FROM merchant_data
+"""
+
+STAFF_COUNTRY_FIXED_SQL = """
+SELECT staff_id,
+       CASE country
+           WHEN 'RÃ©union' THEN 'Réunion'
+           WHEN 'Ã' || chr(133) || 'land Islands' THEN 'Åland Islands'
+           WHEN 'Saint BarthÃ©lemy' THEN 'Saint Barthélemy'
+           WHEN 'CuraÃ§ao' THEN 'Curaçao'
+           WHEN 'CÃ´te d''Ivoire' THEN 'Côte d''Ivoire'
+           WHEN 'Viet Nam' THEN 'Vietnam'
+           ELSE country END AS country
+FROM staff_data
+"""
+
+PRODUCT_TYPE_FIXED_SQL = """
+SELECT product_id, CASE WHEN product_type = 'toolss' THEN 'tools' ELSE product_type END
+    AS product_type
+FROM product_list
+"""
+
+LINE_QUANTITY_SQL = """
+SELECT order_id,
+       TRY_CAST(NULLIF(regexp_extract(quantity, '[0-9]+\\.?[0-9]*', 0), '') AS DOUBLE) AS quantity
+FROM line_item_data_prices
+"""
+
+LINE_PRICE_SQL = """
+SELECT order_id,
+       CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'),
+                                   '([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+            THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END AS price
+FROM line_item_data_prices
+"""
+
+LINE_MEASURES_DEFAULTED_SQL = """
+SELECT order_id,
+       coalesce(CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'),
+                                            '([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+                     THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END, 0.0)
+           AS price,
+       coalesce(TRY_CAST(NULLIF(regexp_extract(quantity, '[0-9]+\\.?[0-9]*', 0), '') AS DOUBLE),
+                0.0) AS quantity
+FROM line_item_data_prices
+"""
+
+PROMO_LABELS_SQL = """
+SELECT order_id, campaign_id, availed,
+       CASE WHEN CAST(availed AS VARCHAR) IN ('1', '1.0') THEN 'Availed'
+            WHEN CAST(availed AS VARCHAR) IN ('0', '0.0') THEN 'Not Availed'
+            ELSE 'Not Applicable' END AS ORDER_W_PROMO
+FROM transactional_campaign_data
+"""

@@ -140,3 +140,66 @@ def revenue_by_product_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.revenue_by_type(orders, prices, products, dims["dim_product"],
                              S.dimension_rows(dims)["dim_product"])
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the staged tables stating what some jobs return.
+
+_CLEAN_ORDERS = """
+clean_orders AS (SELECT order_id, user_id, estimated_arrival, transaction_date, source_file
+                 FROM (SELECT DISTINCT * FROM order_data)),
+clean_prices AS (
+  SELECT order_id,
+         CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'),
+                                     '([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+              THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END AS price,
+         TRY_CAST(NULLIF(regexp_extract(quantity, '[0-9]+\\.?[0-9]*', 0), '') AS DOUBLE) AS quantity,
+         source_file
+  FROM (SELECT DISTINCT * FROM line_item_data_prices)),
+clean_products AS (SELECT order_id, product_id, source_file
+                   FROM (SELECT DISTINCT * FROM line_item_data_products))
+"""
+
+ORDER_LINES_CROSSED_SQL = "WITH " + _CLEAN_ORDERS + """
+SELECT o.order_id, o.user_id, p.price, p.quantity, q.product_id
+FROM clean_orders o
+LEFT JOIN clean_prices p ON o.order_id = p.order_id
+LEFT JOIN clean_products q ON o.order_id = q.order_id
+"""
+
+NUMBERED_ORDERS_SQL = "WITH " + _CLEAN_ORDERS + """
+SELECT row_number() OVER (ORDER BY order_id ASC NULLS LAST, user_id ASC NULLS LAST,
+                          estimated_arrival ASC NULLS LAST, transaction_date ASC NULLS LAST,
+                          source_file ASC NULLS LAST) AS reference_number,
+       order_id, user_id, estimated_arrival, transaction_date, source_file
+FROM clean_orders
+"""
+
+PRODUCT_DIMENSION_SQL = """
+WITH clean AS (
+  SELECT coalesce(product_id, 'UNKNOWN') AS PRODUCT_ID,
+         coalesce(product_name, 'UNKNOWN') AS PRODUCT_NAME,
+         coalesce(CASE WHEN product_type = 'toolss' THEN 'tools' ELSE product_type END,
+                  'UNKNOWN') AS PRODUCT_TYPE
+  FROM (SELECT DISTINCT product_id, product_name, product_type, source_file FROM product_list))
+SELECT row_number() OVER (ORDER BY PRODUCT_ID ASC NULLS LAST, PRODUCT_NAME ASC NULLS LAST,
+                          PRODUCT_TYPE ASC NULLS LAST) AS PRODUCT_REFERENCE_NUMBER,
+       PRODUCT_ID, PRODUCT_NAME, PRODUCT_TYPE
+FROM clean
+UNION ALL
+SELECT -1, 'PRODUCT00000', 'No Product', 'No Product'
+"""
+
+PRODUCT_KEYS_DEFAULTED_SQL = """
+WITH dim AS (
+  SELECT row_number() OVER (ORDER BY PRODUCT_ID ASC NULLS LAST, PRODUCT_NAME ASC NULLS LAST,
+                            PRODUCT_TYPE ASC NULLS LAST) AS ref, PRODUCT_ID
+  FROM (SELECT coalesce(product_id, 'UNKNOWN') AS PRODUCT_ID,
+               coalesce(product_name, 'UNKNOWN') AS PRODUCT_NAME,
+               coalesce(CASE WHEN product_type = 'toolss' THEN 'tools' ELSE product_type END,
+                        'UNKNOWN') AS PRODUCT_TYPE
+        FROM (SELECT DISTINCT product_id, product_name, product_type, source_file
+              FROM product_list)))
+SELECT l.order_id, l.product_id, coalesce(d.ref, -1) AS PRODUCT_REFERENCE_NUMBER
+FROM line_item_data_products l LEFT JOIN dim d ON l.product_id = d.PRODUCT_ID
+"""
