@@ -8,6 +8,8 @@ gets ``source_file``, the file's base name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,20 @@ READERS = {"csv": "csv", "parquet": "parquet", "json": "json", "xlsx": "xlsx",
            "html": "html", "pickle": "pickle"}
 LENIENT_READERS = {**READERS, "pkl": "pickle"}
 
+PARALLEL_FILES = 8
+
 REPORT_SCHEMA = "table_name string, source_file string, row_count bigint, column_count int"
 STATUS_SCHEMA = "file_name string, status string, table_name string, row_count bigint"
 
 
+def _parallel(fn, items: list) -> list:
+    """Stage files as concurrent Spark jobs; results in input order."""
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_FILES, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def staging_name(file_name: str) -> str:
     """'Order Data-2020.v2.csv' -> 'order_data_2020'."""
     return file_name.split(".", 1)[0].lower().replace(" ", "_").replace("-", "_")
@@ -85,13 +97,14 @@ def ingest_folder(spark: SparkSession, folder: str, store: TableStore, namespace
     (replacing tables of the same name).  An unreadable file fails the job.
     Returns (table_name, source_file, row_count, column_count) per table."""
     store.create_namespace(namespace)
-    rows = []
-    for name, path, fmt, table in _plan(list_folder(spark, folder), READERS):
-        if fmt is None:
-            continue
+    todo = [p for p in _plan(list_folder(spark, folder), READERS) if p[2] is not None]
+
+    def stage(item):
+        name, path, fmt, table = item
         staged = stage_file(spark, store, namespace, name, path, fmt, table, allow_pickle)
-        rows.append((table, name, staged.count(), len(staged.columns)))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        return (table, name, staged.count(), len(staged.columns))
+
+    return spark.createDataFrame(_parallel(stage, todo), REPORT_SCHEMA)
 
 
 def ingest_lenient(spark: SparkSession, folder: str, store: TableStore, namespace: str,
@@ -100,16 +113,18 @@ def ingest_lenient(spark: SparkSession, folder: str, store: TableStore, namespac
     cannot be read is reported as 'failed' and the run goes on.  Returns
     (file_name, status, table_name, row_count) for every file."""
     store.create_namespace(namespace)
-    rows = []
-    for name, path, fmt, table in _plan(list_folder(spark, folder), LENIENT_READERS):
+
+    def stage(item):
+        name, path, fmt, table = item
         if fmt is None:
-            rows.append((name, "skipped", None, None))
-            continue
+            return (name, "skipped", None, None)
         try:
             staged = stage_file(spark, store, namespace, name, path, fmt, table, allow_pickle)
-            rows.append((name, "loaded", table, staged.count()))
+            return (name, "loaded", table, staged.count())
         except Exception:
-            rows.append((name, "failed", None, None))
+            return (name, "failed", None, None)
+
+    rows = _parallel(stage, _plan(list_folder(spark, folder), LENIENT_READERS))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
