@@ -310,3 +310,15 @@ SELECT order_id, campaign_id, availed,
             ELSE 'Not Applicable' END AS ORDER_W_PROMO
 FROM transactional_campaign_data
 """
+
+CLEANED_PRICE_LINES_SQL = """
+SELECT order_id, price,
+       TRY_CAST(NULLIF(regexp_extract(quantity, '[0-9]+\\.?[0-9]*', 0), '') AS DOUBLE) AS quantity,
+       source_file
+FROM (SELECT DISTINCT row_index, order_id,
+             CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'),
+                                         '([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+                  THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END AS price,
+             quantity, source_file
+      FROM line_item_data_prices)
+"""

@@ -203,3 +203,23 @@ WITH dim AS (
 SELECT l.order_id, l.product_id, coalesce(d.ref, -1) AS PRODUCT_REFERENCE_NUMBER
 FROM line_item_data_products l LEFT JOIN dim d ON l.product_id = d.PRODUCT_ID
 """
+
+ORDER_ATTRIBUTES_SQL = """
+WITH clean_orders AS (SELECT order_id, user_id FROM (SELECT DISTINCT * FROM order_data)),
+delays AS (SELECT order_id, delay_in_days FROM (SELECT DISTINCT * FROM order_delays)),
+uses AS (SELECT coalesce(order_id, 'UNKNOWN') AS ORDER_ID,
+                coalesce(campaign_id, 'UNKNOWN') AS CAMPAIGN_ID, availed AS AVAILED
+         FROM (SELECT DISTINCT transaction_date, campaign_id, order_id, estimated_arrival,
+                               availed, source_file FROM transactional_campaign_data)),
+bridge AS (SELECT coalesce(order_id, 'UNKNOWN') AS ORDER_ID,
+                  coalesce(merchant_id, 'UNKNOWN') AS MERCHANT_ID,
+                  coalesce(staff_id, 'UNKNOWN') AS STAFF_ID
+           FROM (SELECT DISTINCT order_id, merchant_id, staff_id, source_file
+                 FROM order_with_merchant_data))
+SELECT o.order_id, o.user_id, d.delay_in_days, c.CAMPAIGN_ID, c.AVAILED, b.MERCHANT_ID,
+       b.STAFF_ID
+FROM clean_orders o
+LEFT JOIN delays d ON o.order_id = d.order_id
+LEFT JOIN uses c ON o.order_id = c.ORDER_ID
+LEFT JOIN bridge b ON o.order_id = b.ORDER_ID
+"""
