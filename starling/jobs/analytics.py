@@ -115,3 +115,19 @@ SELECT CAST(row_number() OVER (ORDER BY rev DESC, MERCHANT_ID ASC) AS INTEGER) A
        MERCHANT_ID, orders, CAST(rev AS DOUBLE) AS revenue
 FROM per ORDER BY rev DESC, MERCHANT_ID ASC LIMIT 10
 """
+
+CAMPAIGN_PERFORMANCE_SQL = "WITH " + _ORDER_REVENUE + """,
+uses AS (SELECT coalesce(campaign_id, 'UNKNOWN') AS CAMPAIGN_ID,
+                CASE WHEN CAST(availed AS VARCHAR) IN ('1', '1.0') THEN 'Availed'
+                     WHEN CAST(availed AS VARCHAR) IN ('0', '0.0') THEN 'Not Availed'
+                     ELSE 'Not Applicable' END AS ORDER_W_PROMO,
+                coalesce(order_id, 'UNKNOWN') AS order_id
+         FROM (SELECT DISTINCT transaction_date, campaign_id, order_id, estimated_arrival,
+                               availed, source_file FROM transactional_campaign_data)),
+per_order AS (SELECT CAMPAIGN_ID, ORDER_W_PROMO, order_id, count(*) AS n
+              FROM uses GROUP BY 1, 2, 3)
+SELECT p.CAMPAIGN_ID, p.ORDER_W_PROMO, CAST(sum(p.n) AS BIGINT) AS uses, count(*) AS orders,
+       CAST(sum(r.revenue) AS DOUBLE) AS revenue
+FROM per_order p JOIN revenue r ON p.order_id = r.order_id
+GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ second pass decodes with the merged schema.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
@@ -19,10 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
 from starling.functions import patterns as P
 from starling.functions.expressions import qcol
 from starling.sources import decoders
 
+# The decoding functions run in Python tasks; ship them (and the decoders)
+# with the tasks so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(decoders)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- helpers
 
 
