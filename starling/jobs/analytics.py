@@ -75,7 +75,7 @@ def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.forecast_monthly_revenue(history, horizon=6)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the staged tables stating what some jobs return.
 
 _ORDER_REVENUE = """

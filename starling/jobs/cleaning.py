@@ -196,7 +196,7 @@ def default_measure(spark: SparkSession, source_dir: str) -> DataFrame:
                      F.coalesce(F.col("quantity"), F.lit(0.0)).alias("quantity"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the staged tables (registered as views under their
 # names) stating what some of the jobs above return; used by the tests.
 

@@ -142,7 +142,7 @@ def revenue_by_product_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the staged tables stating what some jobs return.
 
 _CLEAN_ORDERS = """
