@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import quality
+from starling.llm import main_text, quality, simhash
 from starling.session import checkpoint_dir
 from starling.sources.tables import read_staged
 
@@ -21,3 +21,14 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "character_distance", "word_distance")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_staged(spark, source_dir, "pages")
+    return main_text.extract_main_text(pages.select("page_id", "url", "html"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(read_staged(spark, source_dir, "documents"))
