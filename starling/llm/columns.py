@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +40,9 @@ def replace_columns(df: DataFrame, added: dict[str, Column]) -> DataFrame:
     taken = {c.lower() for c in added}
     return df.select(*[name(c) for c in df.columns if c.lower() not in taken],
                      *[value.alias(c) for c, value in added.items()])
+
+
+def as_batch(rows: Iterable[tuple], columns: Sequence[str]) -> pd.DataFrame:
+    """Rows of a Python task as the frame Spark takes back.  Columns stay plain
+    objects, so None is null and the declared types decide."""
+    return pd.DataFrame(list(rows), columns=list(columns), dtype=object)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import main_text, quality, simhash
+from starling.llm import benchmark_overlap, licences, main_text, quality, simhash
 from starling.session import checkpoint_dir
 from starling.sources.tables import read_staged
 
@@ -32,3 +32,14 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read_staged(spark, source_dir, "documents"))
+
+
+def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licences.scan(read_staged(spark, source_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return benchmark_overlap.find_overlaps(read_staged(spark, source_dir, "documents"),
+                                           read_staged(spark, source_dir, "benchmark"))
