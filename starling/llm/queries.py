@@ -7,8 +7,9 @@ The functions take a session and the folder that holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starling.llm import benchmark_overlap, licences, main_text, quality, simhash
+from starling.llm import benchmark_overlap, licences, main_text, privacy, quality, simhash
 from starling.session import checkpoint_dir
 from starling.sources.tables import read_staged
 
@@ -43,3 +44,13 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return benchmark_overlap.find_overlaps(read_staged(spark, source_dir, "documents"),
                                            read_staged(spark, source_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    docs = read_staged(spark, source_dir, "documents").select("doc_id", "text")
+    base = privacy.listed(*privacy.KINDS)
+    return privacy.find_personal_data(docs).select(
+        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in privacy.KINDS],
+        F.sha2(base, 256).alias("base_sha256"),
+        privacy.listed(*privacy.KINDS, privacy.TERM).alias("spans"))
