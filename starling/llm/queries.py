@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import benchmark_overlap, licences, main_text, privacy, quality, simhash
+from starling.llm import benchmark_overlap, licences, main_text, mixing, privacy, quality, simhash
 from starling.session import checkpoint_dir
 from starling.sources.tables import read_staged
 
@@ -54,3 +54,13 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in privacy.KINDS],
         F.sha2(base, 256).alias("base_sha256"),
         privacy.listed(*privacy.KINDS, privacy.TERM).alias("spans"))
+
+
+#: How much more than an even share the first sources of the corpus get.
+SOURCE_WEIGHTS = {"src0": 4.0, "src1": 3.0, "src2": 2.0}
+
+
+def mixed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of every document in a stream that keeps the source weights."""
+    docs = read_staged(spark, source_dir, "documents").select("doc_id", "source")
+    return mixing.mix(docs, SOURCE_WEIGHTS)
