@@ -42,6 +42,16 @@ def replace_columns(df: DataFrame, added: dict[str, Column]) -> DataFrame:
                      *[value.alias(c) for c, value in added.items()])
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` that meet a condition on costly computed columns.
+
+    A plain filter is moved below their computation, with the expressions
+    written out inside it, and so computes them many times over.  A condition
+    on the task's partition keeps the filter in its place."""
+    return (df.withColumn("__here", F.spark_partition_id())
+            .where(condition & (F.col("__here") >= 0)).drop("__here"))
+
+
 def as_batch(rows: Iterable[tuple], columns: Sequence[str]) -> pd.DataFrame:
     """Rows of a Python task as the frame Spark takes back.  Columns stay plain
     objects, so None is null and the declared types decide."""

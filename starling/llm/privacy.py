@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.columns import name, replace_columns, text_of, words_of
+from starling.llm.columns import name, replace_columns, text_of, where_computed, words_of
 from starling.session import scratch_root
 
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -112,7 +112,7 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, id_column: str, text:
     sides = F.concat_ws(" ", F.substring(t, F.greatest(F.col("at.start") - near, F.lit(0)) + 1,
                                          F.least(F.col("at.start"), F.lit(near))),
                         F.substring(t, F.col("at.end") + 1, F.lit(near)))
-    around = (entities.where(" or ".join(f"size({kind}) > 0" for kind in KINDS))
+    around = (where_computed(entities, F.greatest(*[F.size(kind) for kind in KINDS]) > 0)
               .select(name(id_column).alias("id"), name(text), mention.alias("at"))
               .select("id", F.col("at.value").alias("entity"), sides.alias("sides")))
     around = _stored(around, "mentions")

@@ -164,8 +164,7 @@ def language_references(histograms: DataFrame, lang: str = "lang") -> DataFrame:
     n_classes, n_common = 6, N_COMMON + 1
     means = [F.avg(F.get(F.col(c), F.lit(i))) for c, n in
              (("__characters", n_classes), ("__common", n_common)) for i in range(n)]
-    return (histograms.where(F.col("__characters").isNotNull())
-            .groupBy(name(lang).alias("__lang"))
+    return (histograms.groupBy(name(lang).alias("__lang"))
             .agg(F.array(*means[:n_classes]).alias("__characters_of_lang"),
                  F.array(*means[n_classes:]).alias("__common_of_lang")))
 
@@ -194,8 +193,9 @@ def judge(measured: DataFrame, lang: str = "lang") -> DataFrame:
     the texts are no longer needed, drop them and checkpoint the measured
     rows first, and the texts are measured once.
     """
-    # At most one row for each language that has a word list, so always small.
-    joined = measured.join(F.broadcast(language_references(measured, lang)),
+    # Other languages drop out here, so this is one row for each word list at most.
+    listed = language_references(measured.where(name(lang).isin(*COMMON_WORDS)), lang)
+    joined = measured.join(F.broadcast(listed),
                            name(lang) == F.col("__lang"), "left")
     judged = replace_columns(joined, {
         "character_distance": jensen_shannon(F.col("__characters"), F.col("__characters_of_lang")),

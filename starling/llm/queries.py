@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import benchmark_overlap, licences, main_text, mixing, privacy, quality, simhash
+from starling.llm import (
+    benchmark_overlap, licences, main_text, mixing, privacy, quality, simhash, url_rules)
 from starling.session import checkpoint_dir
 from starling.sources.tables import read_staged
 
@@ -64,3 +65,18 @@ def mixed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every document in a stream that keeps the source weights."""
     docs = read_staged(spark, source_dir, "documents").select("doc_id", "source")
     return mixing.mix(docs, SOURCE_WEIGHTS)
+
+
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked by its URL."""
+    pages = read_staged(spark, source_dir, "pages").select("page_id", "url")
+    return url_rules.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
