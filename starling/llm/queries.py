@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import (
-    benchmark_overlap, licences, main_text, mixing, privacy, quality, simhash, url_rules)
+    benchmark_overlap, licences, main_text, mixing, privacy, quality, repeats, simhash,
+    url_rules)
 from starling.session import checkpoint_dir
 from starling.sources.tables import read_staged
 
@@ -80,3 +81,9 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked by its URL."""
     pages = read_staged(spark, source_dir, "pages").select("page_id", "url")
     return url_rules.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier documents."""
+    return repeats.remove_repeats(read_staged(spark, source_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
