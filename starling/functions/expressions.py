@@ -67,7 +67,7 @@ def replace_whole_values(c: Column, mapping: dict[str, str]) -> Column:
 
 def normalize_bank_name(c: Column) -> Column:
     """Insert a space before a glued-on 'bank' and upper-case the value."""
-    return F.upper(F.regexp_replace(c, P.RX_BANK, "$1 $2"))
+    return F.upper(F.regexp_replace(c, P.RX_BANK, " $1"))
 
 
 def discount_fraction(c: Column) -> Column:
@@ -136,5 +136,6 @@ def split_campaign(c: Column) -> dict[str, Column]:
 
 def money_sum(c: Column) -> Column:
     """Sum of a double measure through decimal, so the total does not depend
-    on the order in which partitions are added."""
-    return F.sum(c.cast("decimal(38,10)")).cast("double")
+    on the order in which partitions are added.  Values too large for it
+    count as missing."""
+    return F.sum(c.try_cast("decimal(38,10)")).cast("double")

@@ -12,7 +12,7 @@ RX_CURRENCY = "[$€₱¥£]"
 RX_QUANTITY = r"[0-9]+\.?[0-9]*"
 
 # A word character directly followed by "bank", any case (Unicode word classes).
-RX_BANK = r"(?iU)(\w)(bank)"
+RX_BANK = r"(?iU)(?<=\w)(bank)"
 
 # An impossible February day written inside a date-like text.
 RX_BAD_FEB = r"-02-(?:30|31)"

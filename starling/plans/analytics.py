@@ -19,7 +19,8 @@ MONEY = "decimal(38,10)"
 
 
 def _money(c) -> F.Column:
-    return c.cast(MONEY)
+    """Values too large for the type count as missing."""
+    return c.try_cast(MONEY)
 
 
 def order_revenue(orders: DataFrame, prices: DataFrame) -> DataFrame:

@@ -100,6 +100,12 @@ def _nanos_columns(path: str) -> list[str]:
             if str(f.type).startswith("timestamp[ns")]
 
 
+def _whole_micros(column: str) -> Column:
+    """Nanoseconds as microseconds, rounded down, without passing a double."""
+    quoted = "`" + column.replace("`", "``") + "`"
+    return F.expr(f"({quoted} - pmod({quoted}, 1000L)) div 1000L")
+
+
 def read_parquet_feed(spark: SparkSession, paths: str | Sequence[str],
                       source_column: str | None = None) -> DataFrame:
     """Parquet files as stored.  Nanosecond timestamps, which Spark rejects,
@@ -111,7 +117,7 @@ def read_parquet_feed(spark: SparkSession, paths: str | Sequence[str],
     except AnalysisException as err:
         if "NANOS" not in str(err).upper():
             raise
-    nanos = _nanos_columns(paths[0])
+    nanos = {c for path in paths for c in _nanos_columns(path)}
     previous = spark.conf.get("spark.sql.legacy.parquet.nanosAsLong", "false")
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     try:
@@ -119,7 +125,7 @@ def read_parquet_feed(spark: SparkSession, paths: str | Sequence[str],
         tag = ([file_base_name(F.col("_metadata.file_path")).alias(source_column)]
                if source_column else [])
         return df.select([
-            (F.timestamp_micros(F.floor(qcol(c) / 1000)).cast("timestamp_ntz").alias(c)
+            (F.timestamp_micros(_whole_micros(c)).cast("timestamp_ntz").alias(c)
              if c in nanos else qcol(c)) for c in df.columns] + tag)
     finally:
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", previous)
@@ -128,7 +134,7 @@ def read_parquet_feed(spark: SparkSession, paths: str | Sequence[str],
 # ---------------------------------------------------------------- JSON
 
 def read_json_feed(spark: SparkSession, paths: str | Sequence[str],
-                   strict: bool = False, source_column: str | None = None) -> DataFrame:
+                   strict: bool = True, source_column: str | None = None) -> DataFrame:
     """JSON documents in column form ``{column: {row: value}}`` or as an
     array of records.  Values are kept as text (JSON null is NULL).  Each
     document is parsed on the executors with ``from_json``; column-form
@@ -306,7 +312,8 @@ def read_whole_files(spark: SparkSession, paths: str | Sequence[str], fmt: str,
 
     out = files.mapInPandas(decode_all, schema)
     if source_column:
-        out = out.withColumn(source_column, file_base_name(F.col(source_column)))
+        # Paths of whole files are plain text here, not URIs.
+        out = out.withColumn(source_column, F.regexp_extract(source_column, r"([^/]*)$", 1))
     return out
 
 

@@ -48,6 +48,12 @@ class TableStore:
         names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
         return sorted(n for n in names if not n.startswith(("_", ".")))
 
+    def current(self, namespace: str) -> list[str]:
+        """Names of the tables this store has written to a namespace, sorted.
+        Tables that earlier runs left there are not among them."""
+        folder = self.path(namespace, "")
+        return sorted(p[len(folder):] for p in self._written if p.startswith(folder))
+
     # -- reading and writing
     def read(self, namespace: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(namespace, table))
