@@ -58,6 +58,10 @@ def clean_user_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_and_store(spark, source_dir, "user_data", R.clean_user_data)
 
 
+def clean_user_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_and_store(spark, source_dir, "user_job", R.clean_user_job)
+
+
 def clean_merchant_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_and_store(spark, source_dir, "merchant_data", R.clean_merchant_data)
 
