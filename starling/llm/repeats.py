@@ -33,8 +33,8 @@ from starling.llm.columns import as_batch, name, text_of
 
 LENGTH = 50
 GRAM = 16
-SHARD_BYTES = 8_000_000
-CHUNK_BYTES = 2_000_000
+SHARD_BYTES = 6_000_000
+CHUNK_BYTES = 4_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,23 +89,46 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
+def _digests(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One number for the bytes of each stretch, from the grams in it."""
+    total = np.append(np.uint64(0), np.cumsum(hashes))
+    ends = starts + sizes + LENGTH - GRAM
+    return _joined(total[ends] - total[starts], hashes[starts]) + sizes.astype(np.uint64)
+
+
+def _holders(mark: np.ndarray, digest: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts equal stretches together, where each new one begins in
+    it, and the smallest document that holds it."""
+    order = np.lexsort((doc, digest, mark))
+    leads = np.append(True, (np.diff(mark[order]) != 0) | (np.diff(digest[order]) != 0))
+    return order, leads, doc[order][np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+
+
 def _cut(batches: Iterator[pd.DataFrame], n_shards: int) -> Iterator[pd.DataFrame]:
-    """Shard and packed stretches (owners, starts, sizes, bytes)."""
+    """Shard and packed stretches (documents, starts, sizes, bytes).  A stretch
+    that an earlier document of the same chunk holds too is settled: it goes
+    without its bytes and with a negative size, so copies cost little."""
     pack = zstandard.ZstdCompressor(level=3)
 
     def flush(ids: list, texts: list) -> pd.DataFrame:
         first = np.cumsum([0, *map(len, texts)])
         data = np.frombuffer(b"".join(texts), np.uint8)
         starts, sizes, mark = stretches(data, first)
+        if not len(starts):
+            return as_batch([], ["shard", "n", "packed"])
         shard = (mark >> np.uint64(7)) % np.uint64(n_shards)
         order = np.argsort(shard, kind="stable")
-        cuts = np.flatnonzero(np.diff(shard[order], prepend=-1.0)) if len(order) else []
+        cuts = np.flatnonzero(np.diff(shard[order].astype(np.int64), prepend=-1))
         owner = np.searchsorted(first, starts, side="right") - 1
+        doc = np.asarray(ids, np.int64)[owner]
+        equal, _, holder = _holders(mark, _digests(grams(data), starts, sizes), doc)
+        settled = np.zeros(len(starts), bool)
+        settled[equal] = doc[equal] > holder
         rows = []
-        for part in np.split(order, cuts[1:]) if len(cuts) else []:
-            at, n, of = starts[part], sizes[part], owner[part]
-            heads = np.column_stack([np.asarray(ids, np.int64)[of], at - first[of], n]).astype("<i8")
-            body = data[_ranges(at, n + LENGTH - 1)]
+        for part in np.split(order, cuts[1:]):
+            at, n, done = starts[part], sizes[part], settled[part]
+            heads = np.column_stack([doc[part], at - first[owner[part]], np.where(done, -n, n)]).astype("<i8")
+            body = data[_ranges(at[~done], n[~done] + LENGTH - 1)]
             rows.append((int(shard[part[0]]), len(part), pack.compress(
                 np.ascontiguousarray(heads.T).tobytes() + body.tobytes())))
         return as_batch(rows, ["shard", "n", "packed"])
@@ -160,32 +183,38 @@ def _settle(packed: pd.DataFrame) -> pd.DataFrame:
     """The strings of one shard that also start in an earlier document: document,
     and (start, number) of each run of them."""
     unpack = zstandard.ZstdDecompressor()
-    heads, bodies = [], []
+    heads, bodies, every_mark, every_digest, found = [], [], [], [], []
     for n, blob in zip(packed["n"], packed["packed"]):
         raw = np.frombuffer(unpack.decompress(blob), np.uint8)
-        heads.append(raw[:24 * n].view("<i8").reshape(3, n))
-        bodies.append(raw[24 * n:])
-    doc, start, size = np.concatenate(heads, axis=1)
-    body = np.concatenate(bodies)
+        head, body = raw[:24 * n].view("<i8").reshape(3, n), raw[24 * n:]
+        done = head[2] < 0
+        found.append(np.column_stack([head[0][done], head[1][done], -head[2][done]]))
+        if done.all():
+            continue
+        head = head[:, ~done]
+        at = np.cumsum(head[2] + LENGTH - 1) - (head[2] + LENGTH - 1)
+        hashes = grams(body)
+        heads.append(head)
+        bodies.append(body)
+        every_mark.append(marks(hashes)[at])
+        every_digest.append(_digests(hashes, at, head[2]))
+    doc, start, size = np.concatenate(heads, axis=1) if heads else np.empty((3, 0), np.int64)
+    if not len(doc):
+        return pd.DataFrame(np.concatenate(found), columns=["doc", "start", "n"])
+    body, mark = np.concatenate(bodies), np.concatenate(every_mark)
+    del bodies
     spans = size + LENGTH - 1
     at = np.cumsum(spans) - spans
-    hashes = grams(body)
-    mark = marks(hashes)[at]
-    total = np.append(np.uint64(0), np.cumsum(hashes))
-    digest = _joined(total[at + spans - GRAM + 1] - total[at], hashes[at]) + size.astype(np.uint64)
 
-    order = np.lexsort((doc, digest, mark))
-    mark, digest, doc_in_order = mark[order], digest[order], doc[order]
-    new_mark = np.append(True, mark[1:] != mark[:-1])
-    leads = new_mark | np.append(True, digest[1:] != digest[:-1])
-    holder = doc_in_order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+    order, leads, holder = _holders(mark, np.concatenate(every_digest), doc)
+    doc_in_order = doc[order]
+    new_mark = np.append(True, np.diff(mark[order]) != 0)
     whole = order[doc_in_order > holder]
-    found = [np.column_stack([doc[whole], start[whole], size[whole]])]
+    found.append(np.column_stack([doc[whole], start[whole], size[whole]]))
 
     # First holders of stretches whose mark has others: compare string by string.
     stretches_of_mark = np.bincount(np.cumsum(new_mark) - 1, weights=leads)[np.cumsum(new_mark) - 1]
     rest = order[(doc_in_order == holder) & (stretches_of_mark > 1)]
-    # Rows of the first holder itself may repeat within it; each is kept as it stands.
     if len(rest):
         text = body[_ranges(at[rest], spans[rest])]
         begin = np.cumsum(spans[rest]) - spans[rest]
