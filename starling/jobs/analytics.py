@@ -57,8 +57,7 @@ def _typed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
                               clean_operations)
     products = W.numbered_lines(read_staged(spark, source_dir, "line_item_data_products"),
                                 clean_operations)
-    rows = S.dimension_rows(dims)["dim_product"]
-    typed = products.join(W.sized_for_broadcast(d, rows), F.col("product_id") == F.col("__pid"), "left")
+    typed = products.join(d, F.col("product_id") == F.col("__pid"), "left")
     return W.paired_lines(prices, typed, ["PRODUCT_TYPE"])
 
 
@@ -75,6 +74,17 @@ def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.forecast_monthly_revenue(history, horizon=6)
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each starting month order again later."""
+    return A.customer_retention(_clean(spark, source_dir, "order_data")["order_data"])
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, to plan bundles."""
+    c = _clean(spark, source_dir, "order_data", "line_item_data_products")
+    return A.products_bought_together(c["order_data"], c["line_item_data_products"])
+
+
 # ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the staged tables stating what some jobs return.
 
@@ -131,3 +141,15 @@ SELECT p.CAMPAIGN_ID, p.ORDER_W_PROMO, CAST(sum(p.n) AS BIGINT) AS uses, count(*
 FROM per_order p JOIN revenue r ON p.order_id = r.order_id
 GROUP BY 1, 2
 """
+
+PRODUCT_PAIRS_SQL = """
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM line_item_data_products
+                 WHERE product_id IS NOT NULL AND order_id IN (SELECT order_id FROM order_data)),
+per_product AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+          GROUP BY 1, 2)
+SELECT product_a, product_b, orders, x.n AS orders_a, y.n AS orders_b,
+       orders * (SELECT count(DISTINCT order_id) FROM baskets) / (x.n * y.n) AS lift
+FROM pairs JOIN per_product x ON product_a = x.product_id JOIN per_product y ON product_b = y.product_id
+"""

@@ -85,12 +85,16 @@ def join_order_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fact_joined(spark: SparkSession, source_dir: str, paired: bool) -> DataFrame:
-    dims = _dimensions(spark, source_dir)
+    return _fact_from(spark, source_dir, _dimensions(spark, source_dir), paired)
+
+
+def _fact_from(spark: SparkSession, source_dir: str, dims: dict[str, DataFrame],
+               paired: bool) -> DataFrame:
     cleaned = S.clean_feeds(spark, source_dir, ORDER_TABLES)
     staged = ({t: read_staged(spark, source_dir, t)
                for t in ("line_item_data_prices", "line_item_data_products")}
               if paired else None)
-    return S.fact_inputs(cleaned, dims, S.dimension_rows(dims), staged)
+    return S.fact_inputs(cleaned, dims, staged)
 
 
 def lookup_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,6 +111,15 @@ def fact_order_line_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.fact_order(_fact_joined(spark, source_dir, paired=True))
 
 
+def presentation_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat sales table for dashboards, from the stored star."""
+    store = _store(spark)
+    dims = _dimensions(spark, source_dir)
+    fact = store.write(W.fact_order(_fact_from(spark, source_dir, dims, paired=True)),
+                       S.DW, "fact_order")
+    return store.write(W.presentation_sales(fact, dims), S.DW, "presentation_sales")
+
+
 def default_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product lines as staged, each with its product reference number, -1
     when the product is unknown."""
@@ -115,8 +128,7 @@ def default_key(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_id", "product_id")
     d = (dims["dim_product"].filter(F.col("PRODUCT_REFERENCE_NUMBER") >= 1)
          .select(F.col("PRODUCT_ID").alias("__pid"), "PRODUCT_REFERENCE_NUMBER"))
-    rows = S.dimension_rows(dims)["dim_product"]
-    return (lines.join(W.sized_for_broadcast(d, rows), F.col("product_id") == F.col("__pid"), "left")
+    return (lines.join(d, F.col("product_id") == F.col("__pid"), "left")
             .select("order_id", "product_id",
                     F.coalesce(F.col("PRODUCT_REFERENCE_NUMBER"), F.lit(-1)).cast("bigint")
                     .alias("PRODUCT_REFERENCE_NUMBER")))
@@ -137,9 +149,7 @@ def revenue_by_product_type(spark: SparkSession, source_dir: str) -> DataFrame:
                               clean_operations)
     products = W.numbered_lines(read_staged(spark, source_dir, "line_item_data_products"),
                                 clean_operations)
-    return W.revenue_by_type(orders, prices, products, dims["dim_product"],
-                             S.dimension_rows(dims)["dim_product"])
-
+    return W.revenue_by_type(orders, prices, products, dims["dim_product"])
 
 
 # ---------------------------------------------------------------- expected results as SQL

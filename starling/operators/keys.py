@@ -55,17 +55,13 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str,
 
 def number_within(df: DataFrame, group: str, order_by: Sequence[str],
                   name: str) -> DataFrame:
-    """Add ``name`` = 1, 2, ... inside each ``group`` value, in the order of
-    ``order_by`` then the remaining columns.
+    """The distinct rows of ``df`` with ``name`` = 1, 2, ... inside each
+    ``group`` value, in the order of ``order_by`` then the remaining columns.
 
-    Built on the global numbering, so a group holding a large share of the
-    rows is still spread over many tasks: the position inside the group is
-    the global number minus the group's first global number.
+    Equal rows share a rank, so one of each is kept without another shuffle:
+    the rows stay partitioned by ``group``.  The sort spills to disk, so a
+    large group is slow but not lost.
     """
-    g = "__global"
-    numbered = number_rows(df, [group] + [c for c in order_by if c != group], g,
-                           first=False)
-    first = numbered.groupBy(qcol(group).alias("__grp")).agg(F.min(g).alias("__first"))
-    joined = numbered.join(first, qcol(group).eqNullSafe(F.col("__grp")))
-    return joined.select(*[qcol(c) for c in df.columns],
-                         (F.col(g) - F.col("__first") + F.lit(1)).alias(name))
+    rest = sort_columns(df, [c for c in order_by if c != group])
+    rank = F.dense_rank().over(Window.partitionBy(qcol(group)).orderBy(*rest))
+    return df.withColumn(name, rank.cast("bigint")).dropDuplicates([group, name])

@@ -55,28 +55,22 @@ def distinct_values(df: DataFrame, table: str) -> DataFrame:
     return _per_column(df, table, {"unique_values": lambda c: F.count_distinct(qcol(c))})
 
 
-def approx_distinct_values(df: DataFrame, table: str, rsd: float = 0.02,
-                           exact_below: int = 10_000) -> DataFrame:
+#: Distinct values (as a power of two) up to which the sketch is exact; beyond
+#: them its standard error is 0.8 %.
+SKETCH_BITS = 14
+
+
+def approx_distinct_values(df: DataFrame, table: str) -> DataFrame:
     """Estimated distinct non-NULL values per column.
 
-    A HyperLogLog++ sketch per column (relative standard deviation ``rsd``)
-    in one pass; columns whose estimate is below ``exact_below`` are then
-    counted exactly in a second pass, which is cheap because their values
-    are few.  Only one number per column reaches the driver.  Deterministic
-    for a given input.
+    One theta sketch per column, in one pass.  It keeps the smallest hashes
+    only, so the estimate does not depend on how rows are split or merged.
     """
-    names = df.columns
-    est = df.agg(*[F.approx_count_distinct(qcol(c), rsd).alias(f"a{i}")
-                   for i, c in enumerate(names)]).first()
-    values = {c: float(est[f"a{i}"]) for i, c in enumerate(names)}
-    small = [c for c in names if values[c] < exact_below]
-    if small:
-        exact = df.agg(*[F.count_distinct(qcol(c)).alias(f"e{i}")
-                         for i, c in enumerate(small)]).first()
-        values.update({c: float(exact[f"e{i}"]) for i, c in enumerate(small)})
-    return df.sparkSession.createDataFrame(
-        [(table, c, values[c]) for c in names],
-        "table_name string, column_name string, approx_unique_values double")
+    def estimate(c: str) -> Column:
+        # A sketch skips empty texts, so every value gets a letter before it.
+        text = F.concat(F.lit("v"), qcol(c).cast("string"))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(text, SKETCH_BITS)).cast("double")
+    return _per_column(df, table, {"approx_unique_values": estimate})
 
 
 def bad_dates(df: DataFrame, table: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.expressions import parse_timestamp
 from starling.functions.patterns import MISSING_TEXT
+from starling.session import checkpoint_dir
 
 MONEY = "decimal(38,10)"
 
@@ -23,11 +24,15 @@ def _money(c) -> F.Column:
     return c.try_cast(MONEY)
 
 
-def order_revenue(orders: DataFrame, prices: DataFrame) -> DataFrame:
+def order_revenue(orders: DataFrame, prices: DataFrame,
+                  also: dict[str, F.Column] | None = None) -> DataFrame:
     """One row per distinct order id of ``orders``: ``revenue`` (sum of
     price x quantity over its price lines, missing as 0, decimal) and
-    ``units`` (sum of quantity, decimal); orders without lines get 0."""
-    ids = orders.select(F.col("order_id").alias("__order")).distinct()
+    ``units`` (sum of quantity, decimal); orders without lines get 0.
+    ``also`` names further aggregates of the order's own rows."""
+    own = [value.alias(c) for c, value in (also or {}).items()]
+    by_id = orders.groupBy(F.col("order_id").alias("__order"))
+    ids = by_id.agg(*own) if own else orders.select(F.col("order_id").alias("__order")).distinct()
     price = F.coalesce(F.col("price"), F.lit(0.0))
     quantity = F.coalesce(F.col("quantity"), F.lit(0.0))
     per_order = prices.groupBy("order_id").agg(
@@ -36,18 +41,23 @@ def order_revenue(orders: DataFrame, prices: DataFrame) -> DataFrame:
     return (ids.join(per_order, F.col("__order") == F.col("order_id"), "left")
             .select(F.col("__order").alias("order_id"),
                     F.coalesce("__rev", zero).alias("revenue"),
-                    F.coalesce("__units", zero).alias("units")))
+                    F.coalesce("__units", zero).alias("units"), *(also or {})))
+
+
+def _order_date() -> F.Column:
+    """The earliest readable date among an order id's rows."""
+    return F.min(parse_timestamp(F.col("transaction_date")))
+
+
+def _month_of(column: str) -> F.Column:
+    return F.trunc(F.col(column).cast("date"), "month")
 
 
 def monthly_sales_trend(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """Orders, units and revenue per calendar month of the order date (the
     earliest readable date among an order id's rows; NULL month if none)."""
-    dated = orders.groupBy("order_id").agg(
-        F.min(parse_timestamp(F.col("transaction_date"))).alias("__ts"))
-    rev = order_revenue(orders, prices)
-    joined = dated.join(rev, "order_id")
-    month = F.trunc(F.col("__ts").cast("date"), "month").alias("month")
-    return (joined.groupBy(month)
+    rev = order_revenue(orders, prices, {"__ts": _order_date()})
+    return (rev.groupBy(_month_of("__ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("units").cast("double").alias("units"),
                  F.sum("revenue").cast("double").alias("revenue")))
@@ -161,3 +171,41 @@ def forecast_monthly_revenue(history: DataFrame, horizon: int = 6) -> DataFrame:
                                       + F.month(F.add_months("last", F.col("k"))))
                                      .cast("double"))).alias("fitted"))
     return actual.unionByName(future)
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Customers by the month of their first order and the months since in
+    which they ordered.  Order ids without a readable date and rows without a
+    user id are ignored."""
+    dated = orders.select("user_id", _order_date().over(Window.partitionBy("order_id")).alias("__ts"))
+    active = (dated.select("user_id", _month_of("__ts").alias("month"))
+              .where("user_id IS NOT NULL AND month IS NOT NULL").distinct())
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    since = ((F.year("month") - F.year("cohort_month")) * 12
+             + F.month("month") - F.month("cohort_month")).cast("int")
+    counted = cohorts.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    # Every customer is active in the first month, so its count is the cohort's size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counted.select("cohort_month", "months_since", size.alias("cohort_size"), "customers",
+                          (F.col("customers") / size).alias("retention"))
+
+
+def products_bought_together(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with the number of orders
+    and how much more often than by chance they meet (lift)."""
+    checkpoint_dir(orders.sparkSession)
+    baskets = (products.where("product_id IS NOT NULL").select("order_id", "product_id").distinct()
+               .join(orders.select("order_id"), "order_id", "left_semi").checkpoint())
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.count_distinct("order_id")).first()[0]
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (a.join(b, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    return (pairs.join(per_product.toDF("product_a", "orders_a"), "product_a")
+            .join(per_product.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders", "orders_a", "orders_b",
+                    (F.col("orders") * F.lit(total) / (F.col("orders_a") * F.col("orders_b")))
+                    .alias("lift")))

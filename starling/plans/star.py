@@ -59,13 +59,11 @@ def write_dimensions(store: TableStore, dims: Mapping[str, DataFrame]) -> dict[s
 
 
 def dimension_rows(dims: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row counts of stored dimensions (Parquet footers make this cheap);
-    they decide which lookups may broadcast."""
+    """Row counts of stored dimensions (Parquet footers make this cheap)."""
     return {name: df.count() for name, df in dims.items()}
 
 
 def fact_inputs(cleaned: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
-                dim_rows: Mapping[str, int] | None = None,
                 staged_lines: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Joined fact rows (before defaults).  With ``staged_lines`` (the raw
     price and product line tables) lines are paired by line number."""
@@ -79,4 +77,4 @@ def fact_inputs(cleaned: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
         paired = True
     return W.fact_rows(cleaned["order_data"], prices, products, cleaned["order_delays"],
                        cleaned["transactional_campaign_data"],
-                       cleaned["order_with_merchant_data"], dims, dim_rows, paired=paired)
+                       cleaned["order_with_merchant_data"], dims, paired=paired)

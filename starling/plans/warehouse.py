@@ -12,9 +12,9 @@ carries its natural key (users to order rows, products to product lines,
 campaigns to campaign uses, merchants and staff to bridge rows) before the
 order-id joins multiply rows.  Left outer joins associate this way, so the
 result equals looking keys up on the finished fact, but the multiplied
-rows are never shuffled again.  Dimensions are broadcast only when their
-measured row count is under a bound; otherwise the lookup is a shuffle join
-and adaptive execution splits skewed keys.
+rows are never shuffled again.  Dimensions are stored and read back first, so
+Spark knows their size in bytes: it broadcasts the small ones, and splits
+skewed keys in shuffle joins with the others.
 """
 
 from __future__ import annotations
@@ -24,12 +24,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.functions.expressions import money_sum, promo_label, qcol
+from starling.functions.expressions import money_sum, parse_timestamp, promo_label, qcol
 from starling.operators.keys import number_rows, number_within
 
-# Dimensions with at most this many rows are broadcast to the lookups.
-BROADCAST_ROWS = 2_000_000
-
 PRODUCT_PLACEHOLDER = (-1, "PRODUCT00000", "No Product", "No Product")
 CAMPAIGN_PLACEHOLDER = (-1, "CAMPAIGN00000", "No Campaign", "No Campaign", 0.0)
 
@@ -49,11 +46,6 @@ DIMENSION_KEYS = {
 }
 
 
-def sized_for_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
-    """Broadcast hint for a side whose row count is known to be small."""
-    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
-
-
 # ---------------------------------------------------------------- joins
 
 def join_user_profile(users: DataFrame, cards: DataFrame,
@@ -214,23 +206,16 @@ def check_keys(dims: Mapping[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- fact
 
-def _lookup(left: DataFrame, key: str, dim: DataFrame, dim_key: str, ref: str,
-            rows: int | None) -> DataFrame:
+def _lookup(left: DataFrame, key: str, dim: DataFrame, dim_key: str, ref: str) -> DataFrame:
     """Left outer lookup of ``ref`` by natural key; repeats multiply."""
     d = dim.filter(F.col(ref) >= 1).select(F.col(dim_key).alias(f"__{ref}_key"), ref)
-    return (left.join(sized_for_broadcast(d, rows), F.col(key) == F.col(f"__{ref}_key"), "left")
+    return (left.join(d, F.col(key) == F.col(f"__{ref}_key"), "left")
             .drop(f"__{ref}_key"))
 
 
-def _count_rows(dims: Mapping[str, DataFrame], dim_rows: Mapping[str, int] | None) -> dict:
-    if dim_rows is not None:
-        return dict(dim_rows)
-    return {name: d.count() for name, d in dims.items()}
-
-
 def fact_rows(orders: DataFrame, prices: DataFrame, products: DataFrame, delays: DataFrame,
               campaign_uses: DataFrame, bridge: DataFrame, dims: Mapping[str, DataFrame],
-              dim_rows: Mapping[str, int] | None = None, paired: bool = False) -> DataFrame:
+              paired: bool = False) -> DataFrame:
     """Fact rows before defaults and numbering.
 
     With ``paired`` false each price line of an order meets every product
@@ -238,28 +223,23 @@ def fact_rows(orders: DataFrame, prices: DataFrame, products: DataFrame, delays:
     price line meets only the product line of its own line number (both
     inputs then carry ``__line``).
     """
-    rows = _count_rows(dims, dim_rows)
     o = orders.select(F.col("order_id").alias("ORDER_ID"), "user_id",
                       F.col("estimated_arrival").alias("ORDER_ESTIMATED_ARRIVAL"),
                       F.col("transaction_date").alias("ORDER_TRANSACTION_DATE"))
-    o = _lookup(o, "user_id", dims["dim_user"], "USER_ID", "USER_REFERENCE_NUMBER",
-                rows.get("dim_user"))
+    o = _lookup(o, "user_id", dims["dim_user"], "USER_ID", "USER_REFERENCE_NUMBER")
     products = _lookup(products, "product_id", dims["dim_product"], "PRODUCT_ID",
-                       "PRODUCT_REFERENCE_NUMBER", rows.get("dim_product"))
-    lines = (paired_lines(prices, products, ["PRODUCT_REFERENCE_NUMBER"]) if paired
-             else cross_lines(prices, products, ["PRODUCT_REFERENCE_NUMBER"]))
+                       "PRODUCT_REFERENCE_NUMBER")
+    with_lines = (with_paired_lines if paired else with_all_lines)(o, prices, products)
     c = campaign_uses.select(F.col("ORDER_ID").alias("__c_order"), "CAMPAIGN_ID", "AVAILED")
     c = _lookup(c, "CAMPAIGN_ID", dims["dim_campaign"], "CAMPAIGN_ID",
-                "CAMPAIGN_REFERENCE_NUMBER", rows.get("dim_campaign"))
+                "CAMPAIGN_REFERENCE_NUMBER")
     b = bridge.select(F.col("ORDER_ID").alias("__b_order"), "MERCHANT_ID", "STAFF_ID")
-    b = _lookup(b, "STAFF_ID", dims["dim_staff"], "STAFF_ID", "STAFF_REFERENCE_NUMBER",
-                rows.get("dim_staff"))
+    b = _lookup(b, "STAFF_ID", dims["dim_staff"], "STAFF_ID", "STAFF_REFERENCE_NUMBER")
     b = _lookup(b, "MERCHANT_ID", dims["dim_merchant"], "MERCHANT_ID",
-                "MERCHANT_REFERENCE_NUMBER", rows.get("dim_merchant"))
+                "MERCHANT_REFERENCE_NUMBER")
     d = delays.select(F.col("order_id").alias("__d_order"), "delay_in_days")
     key = F.col("ORDER_ID")
-    return (o.join(lines, key == F.col("__l_order"), "left")
-            .join(d, key == F.col("__d_order"), "left")
+    return (with_lines.join(d, key == F.col("__d_order"), "left")
             .join(c, key == F.col("__c_order"), "left")
             .join(b, key == F.col("__b_order"), "left"))
 
@@ -288,24 +268,26 @@ def fact_measures(joined: DataFrame) -> DataFrame:
         promo_label(F.col("AVAILED")).alias("ORDER_W_PROMO"))
 
 
-def cross_lines(prices: DataFrame, products: DataFrame, carry: list[str] = ()) -> DataFrame:
-    """Every price line of an order with every product line of it (the
-    project's order x price line x product line grain).  An order with
-    price lines but no product lines keeps its price lines, and the other
-    way round, as two successive left joins from the order would."""
+def with_all_lines(orders: DataFrame, prices: DataFrame, products: DataFrame) -> DataFrame:
+    """Every price line of an order with every product line of it.  An order
+    with lines of one kind only keeps those."""
     p = prices.select(F.col("order_id").alias("__p_order"), "price", "quantity")
-    q = products.select(F.col("order_id").alias("__q_order"), "product_id", *carry)
-    return (p.join(q, F.col("__p_order") == F.col("__q_order"), "full")
-            .select(F.coalesce("__p_order", "__q_order").alias("__l_order"),
-                    "price", "quantity", "product_id", *carry))
+    q = products.select(F.col("order_id").alias("__q_order"), "PRODUCT_REFERENCE_NUMBER")
+    return (orders.join(p, F.col("ORDER_ID") == F.col("__p_order"), "left")
+            .join(q, F.col("ORDER_ID") == F.col("__q_order"), "left"))
+
+
+def with_paired_lines(orders: DataFrame, prices: DataFrame, products: DataFrame) -> DataFrame:
+    """Every price line of an order with the product line of its number."""
+    lines = paired_lines(prices, products, ["PRODUCT_REFERENCE_NUMBER"])
+    return orders.join(lines, F.col("ORDER_ID") == F.col("__l_order"), "left")
 
 
 def numbered_lines(staged: DataFrame, clean) -> DataFrame:
     """Number staged line rows 1, 2, ... within each order id by
     source_file then row_index (ties by the other columns, identical rows
     once), then clean them keeping the number in ``__line``."""
-    distinct = staged.dropDuplicates()
-    numbered = number_within(distinct, "order_id", ["source_file", "row_index"], "__line")
+    numbered = number_within(staged, "order_id", ["source_file", "row_index"], "__line")
     return clean(numbered)
 
 
@@ -329,7 +311,7 @@ def fact_order(joined: DataFrame) -> DataFrame:
 
 
 def revenue_by_type(orders: DataFrame, prices: DataFrame, products: DataFrame,
-                    dim_products: DataFrame, dim_rows: int | None = None) -> DataFrame:
+                    dim_products: DataFrame) -> DataFrame:
     """Sum of price x quantity and of quantity per product type.
 
     Order rows meet their price lines, each price line its own product line
@@ -339,7 +321,7 @@ def revenue_by_type(orders: DataFrame, prices: DataFrame, products: DataFrame,
     placeholder_type = PRODUCT_PLACEHOLDER[3]
     d = dim_products.filter(F.col("PRODUCT_REFERENCE_NUMBER") >= 1).select(
         F.col("PRODUCT_ID").alias("__pid"), "PRODUCT_TYPE")
-    typed = products.join(sized_for_broadcast(d, dim_rows), F.col("product_id") == F.col("__pid"), "left")
+    typed = products.join(d, F.col("product_id") == F.col("__pid"), "left")
     lines = paired_lines(prices, typed, ["PRODUCT_TYPE"])
     o = orders.select(F.col("order_id").alias("__o_order"))
     joined = o.join(lines, F.col("__o_order") == F.col("__l_order"), "left")
@@ -349,3 +331,31 @@ def revenue_by_type(orders: DataFrame, prices: DataFrame, products: DataFrame,
                            .alias("PRODUCT_TYPE"))
             .agg(money_sum(price * quantity).alias("revenue"),
                  money_sum(quantity).alias("units")))
+
+
+# ---------------------------------------------------------------- presentation
+
+#: What dashboards read from each dimension.
+PRESENTED = {
+    "dim_product": ["PRODUCT_ID", "PRODUCT_NAME", "PRODUCT_TYPE"],
+    "dim_campaign": ["CAMPAIGN_ID", "CAMPAIGN_NAME"],
+    "dim_merchant": ["MERCHANT_ID", "MERCHANT_NAME", "MERCHANT_COUNTRY"],
+    "dim_staff": ["STAFF_ID", "STAFF_NAME"],
+    "dim_user": ["USER_ID", "USER_COUNTRY", "USER_TYPE", "USER_JOB_TITLE"],
+}
+
+
+def presentation_sales(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """One flat row for each fact row, with names in place of reference
+    numbers.  Reference numbers are unique, so no row is added or lost."""
+    flat = fact
+    for dimension, columns in PRESENTED.items():
+        ref = DIMENSION_KEYS[dimension][0]
+        flat = flat.join(dims[dimension].select(ref, *columns), ref, "left")
+    date = parse_timestamp(F.col("ORDER_TRANSACTION_DATE")).cast("date")
+    return flat.select(
+        "ORDER_REFERENCE_NUMBER", "ORDER_ID", date.alias("ORDER_DATE"),
+        *PRESENTED["dim_product"], *PRESENTED["dim_campaign"], "ORDER_W_PROMO",
+        *PRESENTED["dim_merchant"], *PRESENTED["dim_staff"], *PRESENTED["dim_user"],
+        "ORDER_PRICE", "ORDER_QUANTITY",
+        (F.col("ORDER_PRICE") * F.col("ORDER_QUANTITY")).alias("SALES"), "DELAY_IN_DAYS")

@@ -5,7 +5,7 @@ pages and pickled frames are whole-file formats: they are read as a
 many-file job (``binaryFile`` + ``mapInPandas``), one file per task, so
 they scale with the number of files.  ``mapInPandas`` needs its schema up
 front, so a first pass reports each file's columns and value kinds (one
-small row per file and column), the kinds are merged on the driver, and a
+small row per file and column), these are merged by column name, and a
 second pass decodes with the merged schema.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -31,6 +33,8 @@ from starling.sources import decoders
 cloudpickle.register_pickle_by_value(decoders)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PARALLEL_HEADERS = 32
+
 # ---------------------------------------------------------------- helpers
 
 
@@ -61,19 +65,55 @@ def read_csv_feed(spark: SparkSession, paths: str | Sequence[str], multiline: bo
     tokens of :data:`CSV_NA_TOKENS` become NULL; a column whose present
     cells are all integers becomes bigint, every other column stays text
     exactly as written (dates included).  ``multiline`` allows quoted line
-    breaks, which makes each file one task.
+    breaks, which makes each file one task.  Files whose headers differ are
+    joined by column name; a column that a file lacks is NULL there.
     """
+    tables = [_read_csv(spark, same, multiline, index_column, source_column)
+              for same in _by_header(spark, _as_list(paths))]
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    if source_column:  # stays last, also where later files bring more columns
+        whole = whole.select(*[qcol(c) for c in whole.columns if c != source_column],
+                             qcol(source_column))
+    return integer_columns(whole, exclude=[source_column] if source_column else [])
+
+
+def _by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The files of ``paths`` grouped by their first line.  Only that line of
+    each file is read."""
+    files = spark.read.text(paths).inputFiles()
+    if len(files) < 2:
+        return [paths]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def header(uri: str) -> tuple[str | None, str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            return jvm.java.io.BufferedReader(
+                jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine(), path.toString()
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_HEADERS) as pool:
+        found = sorted(pool.map(header, files), key=lambda x: x[1])
+    groups: dict[str | None, list[str]] = {}
+    for line, path in found:
+        groups.setdefault(line, []).append(path)
+    return [paths] if len(groups) == 1 else list(groups.values())
+
+
+def _read_csv(spark: SparkSession, paths: list[str], multiline: bool, index_column: str,
+              source_column: str | None) -> DataFrame:
+    """Files with one header, as text."""
     raw = (spark.read.option("header", True).option("multiLine", multiline)
            .option("escape", '"').option("inferSchema", False)
-           .option("mode", "FAILFAST").csv(_as_list(paths)))
+           .option("mode", "FAILFAST").csv(paths))
     names = [index_column if (c == f"_c{i}" and i == 0) else
              (f"Unnamed: {i}" if c == f"_c{i}" else c) for i, c in enumerate(raw.columns)]
     tag = ([file_base_name(F.col("_metadata.file_path")).alias(source_column)]
            if source_column else [])
-    nulled = raw.select([F.when(qcol(c).isin(*P.CSV_NA_TOKENS), F.lit(None))
-                         .otherwise(qcol(c)).alias(n) for c, n in zip(raw.columns, names)]
-                        + tag)
-    return integer_columns(nulled, exclude=[source_column] if tag else [])
+    return raw.select([F.when(qcol(c).isin(*P.CSV_NA_TOKENS), F.lit(None))
+                       .otherwise(qcol(c)).alias(n) for c, n in zip(raw.columns, names)] + tag)
 
 
 # ---------------------------------------------------------------- Parquet
@@ -285,14 +325,11 @@ def read_whole_files(spark: SparkSession, paths: str | Sequence[str], fmt: str,
             yield pd.DataFrame(out, columns=["path", "pos", "name", "kind"])
 
     layout = (files.mapInPandas(scan, "path string, pos int, name string, kind string")
-              .collect())
-    order: dict[str, tuple] = {}
-    kinds: dict[str, list[str]] = {}
-    for r in sorted(layout, key=lambda r: (r["path"], r["pos"])):
-        order.setdefault(r["name"], (len(order),))
-        kinds.setdefault(r["name"], []).append(r["kind"])
-    names = sorted(order, key=order.get)
-    target = {n: _merge_kinds(kinds[n]) for n in names}
+              .groupBy("name").agg(F.min(F.struct("path", "pos")).alias("first"),
+                                   F.collect_set("kind").alias("kinds"))
+              .orderBy("first").collect())  # one row for each column name
+    names = [r["name"] for r in layout]
+    target = {r["name"]: _merge_kinds(r["kinds"]) for r in layout}
     fields = [T.StructField(n, T._parse_datatype_string(target[n]), True) for n in names]
     if source_column:
         fields.append(T.StructField(source_column, T.StringType(), True))
