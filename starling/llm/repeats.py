@@ -104,11 +104,26 @@ def _holders(mark: np.ndarray, digest: np.ndarray, doc: np.ndarray) -> tuple[np.
     return order, leads, doc[order][np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
 
 
+def _packed(heads: np.ndarray) -> bytes:
+    """Rows of (document, start, size) so that they compress well: documents as
+    steps, and all first bytes together, then all second ones, and so on."""
+    steps = heads.astype("<i8")
+    steps[1:, 0] -= heads[:-1, 0]
+    return np.ascontiguousarray(steps.view(np.uint8).T).tobytes()
+
+
+def _unpacked(raw: np.ndarray) -> np.ndarray:
+    """Documents, starts and sizes from the bytes of :func:`_packed`."""
+    heads = np.ascontiguousarray(raw.reshape(24, -1).T).view("<i8").T.copy()
+    heads[0] = np.cumsum(heads[0])
+    return heads
+
+
 def _cut(batches: Iterator[pd.DataFrame], n_shards: int) -> Iterator[pd.DataFrame]:
     """Shard and packed stretches (documents, starts, sizes, bytes).  A stretch
     that an earlier document of the same chunk holds too is settled: it goes
     without its bytes and with a negative size, so copies cost little."""
-    pack = zstandard.ZstdCompressor(level=3)
+    pack = zstandard.ZstdCompressor(level=6)
 
     def flush(ids: list, texts: list) -> pd.DataFrame:
         first = np.cumsum([0, *map(len, texts)])
@@ -127,10 +142,9 @@ def _cut(batches: Iterator[pd.DataFrame], n_shards: int) -> Iterator[pd.DataFram
         rows = []
         for part in np.split(order, cuts[1:]):
             at, n, done = starts[part], sizes[part], settled[part]
-            heads = np.column_stack([doc[part], at - first[owner[part]], np.where(done, -n, n)]).astype("<i8")
+            heads = np.column_stack([doc[part], at - first[owner[part]], np.where(done, -n, n)])
             body = data[_ranges(at[~done], n[~done] + LENGTH - 1)]
-            rows.append((int(shard[part[0]]), len(part), pack.compress(
-                np.ascontiguousarray(heads.T).tobytes() + body.tobytes())))
+            rows.append((int(shard[part[0]]), len(part), pack.compress(_packed(heads) + body.tobytes())))
         return as_batch(rows, ["shard", "n", "packed"])
 
     ids, texts, size = [], [], 0
@@ -186,7 +200,7 @@ def _settle(packed: pd.DataFrame) -> pd.DataFrame:
     heads, bodies, every_mark, every_digest, found = [], [], [], [], []
     for n, blob in zip(packed["n"], packed["packed"]):
         raw = np.frombuffer(unpack.decompress(blob), np.uint8)
-        head, body = raw[:24 * n].view("<i8").reshape(3, n), raw[24 * n:]
+        head, body = _unpacked(raw[:24 * n]), raw[24 * n:]
         done = head[2] < 0
         found.append(np.column_stack([head[0][done], head[1][done], -head[2][done]]))
         if done.all():
