@@ -50,9 +50,11 @@ def grams(data: np.ndarray) -> np.ndarray:
     """The hash of the GRAM bytes from each position on."""
     h = data.astype(np.uint64) + np.uint64(1)
     size = 1
-    while size < GRAM:
+    while size * 2 <= GRAM:
         h = _joined(h[:-size], h[size:])
         size *= 2
+    if rest := GRAM - size:
+        h = _joined(h[:-rest], h[rest:])
     return h ^ (h >> np.uint64(29))
 
 
@@ -90,10 +92,15 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _digests(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One number for the bytes of each stretch, from the grams in it."""
-    total = np.append(np.uint64(0), np.cumsum(hashes))
-    ends = starts + sizes + LENGTH - GRAM
-    return _joined(total[ends] - total[starts], hashes[starts]) + sizes.astype(np.uint64)
+    """One number for the bytes of each stretch, from the grams in it and their
+    places, as texts of repeating parts can hold the same grams in another order."""
+    def between(values: np.ndarray) -> np.ndarray:
+        total = np.append(np.uint64(0), np.cumsum(values))
+        return total[starts + sizes + LENGTH - GRAM] - total[starts]
+
+    every = between(hashes)
+    placed = between(hashes * np.arange(len(hashes), dtype=np.uint64)) - starts.astype(np.uint64) * every
+    return _joined(every, placed) + sizes.astype(np.uint64)
 
 
 def _holders(mark: np.ndarray, digest: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -71,6 +71,15 @@ def test_repeated_bytes_match_brute_force(docs):
         assert bytes(got[r["doc_id"]]["kept"]) == bytes(b for i, b in enumerate(data) if i not in gone)
 
 
+def test_the_same_parts_in_another_order_are_no_repeat(spark):
+    rule = "-" * 30
+    texts = [f"{rule}{a}{rule}{b}{rule}" for a, b in (("left", "wing"), ("wing", "left"))]
+    got = _by_id(repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert bytes(got[1]["kept"]).decode() == "".join(
+        c for i, c in enumerate(texts[1]) if not any(
+            texts[1][s:s + 50] in texts[0] for s in range(max(0, i - 49), min(i, len(texts[1]) - 50) + 1)))
+
+
 def test_benchmark_items_are_found_with_replaced_words(spark):
     item = _words(30, 5)
     changed = item.split()
@@ -110,7 +119,7 @@ def test_mixing_places_every_row_once(docs):
 
 @pytest.mark.parametrize("text", ["", "### user: x </turn>\n", "\\", "\\### a", "\\\\</turn>", " </turn>\n### ", None])
 def test_any_text_survives_chat_formatting(text):
-    turns = [("user", text or ""), ("assistant", text or ""), ("a: b", "end")]
+    turns = [("user", text or ""), ("assistant", text or ""), ("a: b", "end"), (text or "", "\\")]
     formatted, spans = chat.format_turns(turns)
     assert chat.parse(formatted)[0] == turns
     assert len(spans) == 1
