@@ -3,9 +3,9 @@
 A conversation becomes one text of turns, each ``### role: text </turn>`` and a
 newline.  Texts that hold a marker themselves would be misread, so every
 rendered conversation is parsed again and compared with its source.  Turns are
-first written as they are; where the turns read back differ, the markers inside
-roles and texts get a backslash, and the check is repeated and must succeed.
-The parser takes one backslash off again, so any text survives.
+first written as they are; where the turns read back differ, markers inside
+texts and colons and backslashes inside roles get a backslash, and the check is
+repeated and must succeed.  The parser takes it off again, so any text survives.
 
 ``loss_spans`` marks the assistant's texts in the formatted text, by code point
 and end exclusive, for training on the assistant's words alone.
@@ -31,21 +31,25 @@ from starling.llm.columns import as_batch, name
 OPEN, AFTER_ROLE, CLOSE = "### ", ": ", " </turn>\n"
 LEARNED_ROLE = "assistant"
 _MARKER = re.compile(r"(\\*)(###|</turn>)")
-_ROLE_MARKER = re.compile(r"(\\*)(###|</turn>|:)")
-_TURN = re.compile(r"(?<!\\)### ((?:[^:\\]|\\+:|\\)*?)(?<!\\): (.*?) (?<!\\)</turn>\n", re.DOTALL)
+_ROLE_SIGN = re.compile(r"[\\:]")
+_ROLE = re.compile(r"### ((?:[^:\\]|\\.)*+): ", re.DOTALL)
 
 Turn = tuple[str, str]
 
 
-def render(turns: list[Turn], escaped: bool) -> str:
-    def put(pattern: re.Pattern, text: str) -> str:
-        return pattern.sub(r"\\\1\2", text) if escaped else text
-    return "".join(OPEN + put(_ROLE_MARKER, role) + AFTER_ROLE + put(_MARKER, text) + CLOSE
-                   for role, text in turns)
+def _escape(text: str) -> str:
+    return _MARKER.sub(r"\\\1\2", text)
+
 
+def _unescape(text: str) -> str:
+    # Most texts hold no backslash, and seeing that is much faster than looking for markers.
+    return _MARKER.sub(lambda m: m[1][1:] + m[2], text) if "\\" in text else text
 
-def _unescape(pattern: re.Pattern, text: str) -> str:
-    return pattern.sub(lambda m: m[1][1:] + m[2], text)
+
+def render(turns: list[Turn], escaped: bool) -> str:
+    if escaped:
+        turns = [(_ROLE_SIGN.sub(r"\\\g<0>", role), _escape(text)) for role, text in turns]
+    return "".join(OPEN + role + AFTER_ROLE + text + CLOSE for role, text in turns)
 
 
 def parse(formatted: str) -> tuple[list[Turn], list[tuple[int, int]]] | None:
@@ -53,13 +57,15 @@ def parse(formatted: str) -> tuple[list[Turn], list[tuple[int, int]]] | None:
     or None if the text isn't a row of turns."""
     turns, spans, at = [], [], 0
     while at < len(formatted):
-        m = _TURN.match(formatted, at)
-        if not m:
+        opening = _ROLE.match(formatted, at)
+        end = formatted.find(CLOSE, opening.end()) if opening else -1
+        if end < 0:
             return None
-        turns.append((_unescape(_ROLE_MARKER, m[1]), _unescape(_MARKER, m[2])))
-        if turns[-1][0] == LEARNED_ROLE:
-            spans.append(m.span(2))
-        at = m.end()
+        role = re.sub(r"(?s)\\(.)", r"\1", opening[1])
+        turns.append((role, _unescape(formatted[opening.end():end])))
+        if role == LEARNED_ROLE:
+            spans.append((opening.end(), end))
+        at = end + len(CLOSE)
     return turns, spans
 
 
@@ -100,7 +106,7 @@ def digest(formatted: DataFrame, conversation: str = "conv_id") -> DataFrame:
             rows = []
             for conv, text, spans in zip(batch.iloc[:, 0], batch["formatted"], batch["loss_spans"]):
                 turns, _ = parse(text)
-                learned = "".join(_unescape(_MARKER, text[s["start"]:s["end"]]) for s in spans)
+                learned = "".join(_unescape(text[s["start"]:s["end"]]) for s in spans)
                 every = "".join(f"{role}\n{said}\n" for role, said in turns)
                 rows.append((conv, len(turns), hashlib.sha256(every.encode()).hexdigest(), len(learned),
                              hashlib.sha256(learned.encode()).hexdigest(), len(text)))
