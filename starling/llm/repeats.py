@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from starling.llm.columns import as_batch, name, text_of
 
 LENGTH = 50
-GRAM = 12
+GRAM = 16
 SHARD_BYTES = 6_000_000
 CHUNK_BYTES = 4_000_000
 
