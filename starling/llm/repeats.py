@@ -257,8 +257,8 @@ def _settle(packed: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": rows[:, 0], "start": rows[:, 1], "n": rows[:, 2]})
 
 
-def _removed(text: str | None, runs) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer((text or "").encode(), np.uint8)
+def _removed(text: bytes, runs) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(text, np.uint8)
     edge = np.zeros(len(data) + 1, np.int64)
     for run in runs if runs is not None else ():
         edge[run["start"]] += 1
@@ -277,11 +277,18 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _cut(batches, n_shards)
 
+    @F.pandas_udf("binary")
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            yield pd.Series([packer.compress(x.encode()) for x in batch], dtype=object)
+
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for doc_id, x, runs in zip(batch["id"], batch["text"], batch["runs"]):
-                data, gone = _removed(x, runs)
+            for doc_id, x, runs in zip(batch["id"], batch["packed"], batch["runs"]):
+                data, gone = _removed(unpacker.decompress(x), runs)
                 n_runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((None if pd.isna(doc_id) else int(doc_id), data[~gone].tobytes(), len(data),
                              int(gone.sum()), n_runs))
@@ -290,6 +297,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     covered = (slim.where("id is not null").mapInPandas(cut, "shard bigint, n bigint, packed binary")
                .groupBy("shard").applyInPandas(_settle, "doc bigint, start bigint, n bigint")
                .groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    return slim.join(covered, F.col("id") == F.col("doc"), "left").select("id", "text", "runs").mapInPandas(
+    # Texts are shuffled once more to meet their runs, and go packed.
+    return slim.select("id", pack("text").alias("packed")).join(
+        covered, F.col("id") == F.col("doc"), "left").select("id", "packed", "runs").mapInPandas(
         finish, f"`{id_column}` bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
