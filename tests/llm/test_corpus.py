@@ -102,13 +102,24 @@ def test_personal_data_and_disclosing_terms(spark):
     assert masked[10] == "the sky number 0" and masked[91] is None
 
 
-def test_every_cycle_stays_within_one_block_of_its_weights(spark):
-    quotas = (200, 80, 80, 39, 1)
-    sources = F.array(*[F.struct(F.lit(q).alias("quota")) for q in quotas])
-    slots = spark.range(1).select(mixing._cycle(sources)).first()[0]
-    for at in range(1, len(slots) + 1):
-        for i, q in enumerate(quotas):
-            assert abs(slots[:at].count(i) - at * q / mixing.CYCLE) < 1
+@pytest.mark.parametrize("weights, others, blocks", [
+    ({"a": 200.0, "b": 80.0, "c": 80.0, "d": 39.0, "e": 1.0}, 0, 3),
+    ({"a": 4.0, "b": 3.0, "c": 2.0}, 17, 150),
+    ({"a": 0.5, "b": 1.5}, 20, 30),
+])
+def test_every_source_stays_within_one_block_of_its_weight(spark, weights, others, blocks):
+    weights_of = weights | {f"other{i}": 1.0 for i in range(others)}
+    rows = [(s, int(w * blocks) * mixing.BLOCK) for s, w in weights_of.items()]
+    docs = (spark.createDataFrame(rows, "source string, n int")
+            .selectExpr("source", "explode(sequence(1, n)) AS i").selectExpr("source", "concat(source, i) AS doc_id"))
+    slots = mixing.mix(docs, weights).groupBy((F.col("position") / mixing.BLOCK).cast("long").alias("slot")).agg(
+        F.count("*").alias("n"), F.min("source").alias("source"), F.max("source").alias("last")).orderBy("slot").collect()
+    assert [r["slot"] for r in slots] == list(range(sum(n for _, n in rows) // mixing.BLOCK))
+    total, seen = sum(weights_of.values()), dict.fromkeys(weights_of, 0)
+    for at, r in enumerate(slots, 1):
+        assert (r["n"], r["source"]) == (mixing.BLOCK, r["last"])
+        seen[r["source"]] += 1
+        assert all(abs(seen[s] - at * w / total) < 1 for s, w in weights_of.items())
 
 
 def test_mixing_places_every_row_once(docs):
