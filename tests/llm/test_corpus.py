@@ -106,6 +106,7 @@ def test_personal_data_and_disclosing_terms(spark):
     ({"a": 200.0, "b": 80.0, "c": 80.0, "d": 39.0, "e": 1.0}, 0, 3),
     ({"a": 4.0, "b": 3.0, "c": 2.0}, 17, 150),
     ({"a": 0.5, "b": 1.5}, 20, 30),
+    ({"a": 300.0}, 300, 6),
 ])
 def test_every_source_stays_within_one_block_of_its_weight(spark, weights, others, blocks):
     weights_of = weights | {f"other{i}": 1.0 for i in range(others)}
