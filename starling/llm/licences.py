@@ -1,6 +1,6 @@
 """Licence notices in documents, by a positional index of rare words.
 
-``TEMPLATES`` holds the notices to recognise.  Each is indexed under the few of
+``TEMPLATES`` holds the notices to recognise, full texts and short references.  Each is indexed under the few of
 its words that are rarest in the whole corpus (highest inverse document
 frequency).  A document's words look up these postings; every posting proposes
 where the notice would begin, and only beginnings that several rare words
@@ -33,30 +33,48 @@ PHRASES = {
     ("general", "public", "license"): "gpl",
     ("all", "rights", "reserved"): "reserved",
 }
-#: Label: (notice, the part of it that must be there word for word).
-TEMPLATES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3",
-                "gnu general public license version 3"),
-    "cc-by-4.0": ("licensed under cc by 4 0", "cc by 4 0"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this "
-            "software and associated documentation files", "hereby granted free of charge"),
-    "isc": ("permission to use copy modify and or distribute this software for any purpose with or "
-            "without fee is hereby granted", "with or without fee"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are "
-            "permitted", "source and binary forms"),
-    "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0",
-                "mozilla public license v 2 0"),
-}
+#: (Label, notice, the part of it that must be there word for word).
+TEMPLATES = (
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    ("apache-2.0", "licensed under the apache license 2 0", "apache license 2 0"),
+    ("gpl-3.0", "licensed under the gnu general public license version 3",
+     "gnu general public license version 3"),
+    ("gpl-3.0", "licensed under the gnu gpl v3", "gnu gpl v3"),
+    ("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
+    ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license",
+     "creative commons attribution 4 0"),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
+    ("cc-by-sa-4.0", "licensed under a creative commons attribution sharealike 4 0 international license",
+     "creative commons attribution sharealike 4 0"),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
+    ("cc-by-nc-4.0", "licensed under a creative commons attribution noncommercial 4 0 international license",
+     "creative commons attribution noncommercial 4 0"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
+     "software and associated documentation files", "hereby granted free of charge"),
+    ("mit", "released under the mit license", "mit license"),
+    ("mit", "licensed under the mit license", "mit license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or "
+     "without fee is hereby granted", "with or without fee"),
+    ("isc", "released under the isc license", "isc license"),
+    ("isc", "licensed under the isc license", "isc license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are "
+     "permitted", "source and binary forms"),
+    ("bsd", "released under the bsd license", "bsd license"),
+    ("bsd", "licensed under the bsd license", "bsd license"),
+    ("bsd", "licensed under the bsd 2 clause license", "bsd 2 clause license"),
+    ("bsd", "licensed under the bsd 3 clause license", "bsd 3 clause license"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
+     "mozilla public license v 2 0"),
+    ("mpl-2.0", "licensed under the mozilla public license version 2 0", "mozilla public license version 2 0"),
+    ("mpl-2.0", "licensed under the mozilla public license 2 0", "mozilla public license 2 0"),
+)
 RARE_WORDS = 3
 MIN_AGREEING = 2
 MIN_SCORE = 0.6
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = str.maketrans(ASCII_UPPER, ASCII_LOWER)
-_VOCABULARY = frozenset(w for notice, _ in TEMPLATES.values() for w in notice.split())
+_VOCABULARY = frozenset(w for _, notice, _ in TEMPLATES for w in notice.split())
 
 
 def words(text: str | None) -> list[str]:
@@ -78,15 +96,16 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> dict[str, int]:
     return {r["word"]: r["n"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
-def rare_word_index(frequencies: dict[str, int]) -> dict[str, list[tuple[str, int]]]:
-    """Word: (label, position in the notice), for each notice's rarest words."""
+def rare_word_index(frequencies: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
+    """Word: (place of the notice in TEMPLATES, position in the notice), for each
+    notice's rarest words."""
     total = frequencies.get("", 0)
     idf = {w: math.log((total + 1) / (frequencies.get(w, 0) + 1)) for w in _VOCABULARY}
     index = defaultdict(list)
-    for label, (notice, _) in TEMPLATES.items():
+    for template, (_, notice, _) in enumerate(TEMPLATES):
         listed = notice.split()
         for word in sorted(set(listed), key=lambda w: (-idf[w], w))[:RARE_WORDS]:
-            index[word] += [(label, at) for at, w in enumerate(listed) if w == word]
+            index[word] += [(template, at) for at, w in enumerate(listed) if w == word]
     return dict(index)
 
 
@@ -97,16 +116,17 @@ def _phrase_places(found: list[str], where: dict[str, list[int]]) -> list[tuple[
 
 def _notices(found: list[str], where: dict[str, list[int]], index: dict) -> dict[str, float]:
     """Label: score of each notice found."""
-    agreeing: dict[tuple[str, int], set[str]] = defaultdict(set)
+    agreeing: dict[tuple[int, int], set[str]] = defaultdict(set)
     for word, postings in index.items():
         for at in where.get(word, ()):
-            for label, position in postings:
-                agreeing[label, at - position].add(word)
+            for template, position in postings:
+                agreeing[template, at - position].add(word)
     scores: dict[str, float] = {}
-    for (label, start), by in agreeing.items():
+    for (template, start), by in agreeing.items():
         if len(by) < MIN_AGREEING:
             continue
-        notice, key = (x.split() for x in TEMPLATES[label])
+        label, *texts = TEMPLATES[template]
+        notice, key = (x.split() for x in texts)
         offset = next(i for i in range(len(notice)) if notice[i:i + len(key)] == key)
         if start + offset < 0 or found[start + offset:start + offset + len(key)] != key:
             continue

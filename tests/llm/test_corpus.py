@@ -154,6 +154,22 @@ def test_licence_labels(spark):
     assert (got[3]["n_words"], got[3]["first_word"]) == (0, None)
 
 
+def test_short_licence_notices(spark):
+    notices = [
+        ("Released under the MIT License.", "mit"), ("Licensed under the MIT license", "mit"),
+        ("Licensed under CC BY-NC 4.0.", "cc-by,cc-by-nc-4.0"), ("All rights reserved.", "reserved"),
+        ("Licensed under the Apache License, Version 2.0.", "apache-2.0"),
+        ("This work is licensed under the GNU General Public License, version 3.", "gpl,gpl-3.0"),
+        ("Released under the BSD License.", "bsd"), ("Licensed under the BSD 3-Clause License", "bsd"),
+        ("Released under the ISC License.", "isc"),
+        ("Licensed under the Mozilla Public License, version 2.0.", "mpl-2.0"),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa-4.0"),
+        ("They were admitted to MIT. A license is under the table.", "")]
+    rows = [(i, f"some words before. {text} And after.") for i, (text, _) in enumerate(notices)]
+    got = _by_id(licences.scan(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i]["labels"] for i in range(len(rows))] == [labels for _, labels in notices]
+
+
 def test_url_rules(spark):
     rows = [(i, f"http://{h}/{p}/{i}.html") for i, (h, p) in enumerate(
         [("a.com", "de"), ("b.com", "de"), ("c.com", "fr"), ("d.com", "fr"), ("x.net", "en")] * 5)]
