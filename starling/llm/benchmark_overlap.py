@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.columns import as_batch, name
+from starling.llm.columns import as_batch, name, text_of
 
 #: 1: the word counts, 0: any word may stand there.
 SEEDS = ("11011011", "1110010111", "11001010011")
@@ -153,8 +153,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     return reduce(DataFrame.union, (of_block(b) for b in range(n_blocks)))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
-                      text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    found = find_overlaps(docs, benchmark, id_column, text).select(name(id_column)).distinct()
-    return docs.join(found, id_column, "left_anti").select(*[name(c) for c in docs.columns])
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage.
+
+    Documents are told apart by their text, so null and repeated ids do no harm."""
+    keyed = docs.withColumn("__key", F.sha2(text_of(text), 256))
+    found = find_overlaps(keyed, benchmark, "__key", text).select("__key").distinct()
+    return keyed.join(found, "__key", "left_anti").select(*[name(c) for c in docs.columns])

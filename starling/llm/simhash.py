@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.columns import ASCII_LOWER, ASCII_UPPER, name, replace_columns
+from starling.llm.columns import ASCII_LOWER, ASCII_UPPER, name, replace_columns, text_of
 from starling.llm.components import components
 from starling.session import checkpoint_dir
 
@@ -142,7 +142,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
 def keep_first(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that have a near duplicate with a
-    smaller id: one document of each component stays."""
-    found = near_duplicates(docs, id_column, text)
-    later = found.where(name(id_column) != F.col("component_id")).select(name(id_column))
-    return docs.join(later, id_column, "left_anti").select(*[name(c) for c in docs.columns])
+    smaller id: one document of each component stays.
+
+    Null ids come last, equal ids in order of a hash of the text; of rows that
+    agree in both, one stays."""
+    key = F.struct(name(id_column).isNull().alias("unnamed"), name(id_column).alias("id"),
+                   F.sha2(text_of(text), 256).alias("text"))
+    keyed = docs.withColumn("__key", key)
+    first = near_duplicates(keyed, "__key", text).select(F.col("component_id").alias("__key")).distinct()
+    return (keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"])
+            .select(*[name(c) for c in docs.columns]))

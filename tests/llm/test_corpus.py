@@ -91,6 +91,18 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
+def test_null_and_repeated_ids_keep_no_copy_and_no_benchmark_passage(spark):
+    a, b, c, item = (_words(60, seed) for seed in (21, 22, 23, 24))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, item), (None, f"{a} {item}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_first(df)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(
+        [(1, a), (None, b), (2, c), (2, item), (None, f"{a} {item}")], df.schema).collect()))
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    clean = benchmark_overlap.drop_contaminated(df, benchmark)
+    assert sorted(map(str, clean.collect())) == sorted(map(str, spark.createDataFrame(rows[:6], df.schema).collect()))
+
+
 def test_personal_data_and_disclosing_terms(spark):
     rows = [(i, f"the {w} met Zorbax at +1 555 123 4567 {w}") for i, w in enumerate(["rain", "snow", "wind"])]
     rows += [(10 + i, f"the sky number {i}") for i in range(60)]
