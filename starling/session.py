@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -29,10 +30,29 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder on shared storage for tables one job run writes.
 
     Lives next to the checkpoints; a new name for every call, so runs never
-    see each other's tables.
+    see each other's tables.  Removed when the Python process ends.
     """
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/starling-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/starling-{purpose}-{uuid.uuid4().hex[:12]}"
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder of this process, if Spark still runs."""
+    context = spark.sparkContext
+    if context._jsc is None or context._jsc.sc().isStopped():
+        return
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a scratch folder and read back: later steps neither
+    compute it again nor depend on the executors that did, and know its size."""
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_session(cores: int = 8, app: str = "starling") -> SparkSession:
@@ -47,4 +67,5 @@ def local_session(cores: int = 8, app: str = "starling") -> SparkSession:
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+            .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
             .getOrCreate())
