@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import (
-    benchmark_overlap, licences, main_text, mixing, privacy, quality, repeats, simhash,
-    url_rules)
+    benchmark_overlap, licences, main_text, manifest, mixing, packing, privacy, quality, repeats,
+    search, simhash, url_rules)
 from starling.session import checkpoint_dir
 from starling.sources.tables import read_staged
 
@@ -87,3 +87,34 @@ def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without passages of earlier documents."""
     return repeats.remove_repeats(read_staged(spark, source_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: One row in so many is checked against an altered version of itself.
+ALTERED_ONE_IN = 7
+
+
+def verified_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hash tree over all documents, and whether each row's proof holds.
+    Some rows are checked with another length than the tree was built from."""
+    docs = read_staged(spark, source_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % ALTERED_ONE_IN == 0
+    given = [*fields[:3], F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars")), fields[4]]
+    rows = manifest.manifest(docs, manifest.row_digest(fields), carried={"given": manifest.row_digest(given)})
+    folded = rows.withColumn("folded_root", manifest.fold(F.col("given"), F.col("path")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", manifest.digest(F.array_join("path.digest", "")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packing.pack(read_staged(spark, source_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents closest in words to each benchmark item."""
+    return search.search(read_staged(spark, source_dir, "documents"),
+                         read_staged(spark, source_dir, "benchmark"))
