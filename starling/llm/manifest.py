@@ -26,9 +26,10 @@ import hashlib
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starling.llm.columns import name
 from starling.operators.keys import number_rows
@@ -60,14 +61,14 @@ def fold(leaf: Column, path: Column) -> Column:
         F.when(sibling["left"], "").otherwise(sibling["digest"])))
 
 
-def _climb(block: pd.DataFrame, levels: int) -> pd.DataFrame:
+def _climb(block: pa.Table, levels: int) -> pa.Table:
     """The nodes below one ancestor, each with the ancestor, ``levels`` up at
     most, and the siblings met on the way to it."""
-    block = block.sort_values("lo", ignore_index=True)
+    block = block.sort_by("lo")
     starts = block["lo"].to_numpy()
     paths: list[list[dict]] = [[] for _ in starts]
-    level = list(zip(block["lo"], block["hi"], block["digest"]))
-    for _ in range(min(levels, int(block["height"][0]))):
+    level = list(zip(*(block[c].to_pylist() for c in ("lo", "hi", "digest"))))
+    for _ in range(min(levels, block["height"][0].as_py())):
         digests = {(lo, hi): own for lo, hi, own in level}
         parents = []
         for i in range(0, len(level), 2):
@@ -83,46 +84,52 @@ def _climb(block: pd.DataFrame, levels: int) -> pd.DataFrame:
                 for path in paths[below]:
                     path.append(sibling)
         level = parents
-    top_lo, top_hi, top = level[0]
-    return block.assign(top_lo=top_lo, top_hi=top_hi, top=top, path=paths)
+    for column, value, kind in zip(("top_lo", "top_hi", "top"), level[0], (pa.int64(), pa.int64(), pa.string())):
+        block = block.append_column(column, pa.repeat(pa.scalar(value, kind), len(starts)))
+    sibling_type = pa.struct([("left", pa.bool_()), ("digest", pa.string())])
+    return block.append_column("path", pa.array(paths, pa.list_(sibling_type)))
 
 
 def prove(leaves: DataFrame, levels: int = BAND) -> DataFrame:
-    """For rows ``tree``, ``rank`` (0, 1, ... within the tree) and ``digest``: tree
-    and rank with the tree's ``root`` and the ``path`` to it.  ``levels`` are climbed at
-    a time."""
-    sizes = leaves.groupBy("tree").agg(F.max("rank").alias("last"))
-    sizes = sizes.select("tree", F.when(F.col("last") == 0, 0).otherwise(
-        F.length(F.bin("last"))).alias("height"))
-    nodes = leaves.join(sizes, "tree").select(
-        "tree", F.col("rank").alias("lo"), F.col("rank").alias("hi"), "digest", "height")
-    highest = sizes.agg(F.max("height")).first()[0] or 0
-    schema = ("tree string, lo bigint, hi bigint, digest string, height int, top_lo bigint, "
-              f"top_hi bigint, top string, path {_PATH}")
-
-    def climb(block: pd.DataFrame) -> pd.DataFrame:
+    """``leaves`` (``tree``, ``lo`` = ``hi`` = the rank within the tree from 0, ``digest``,
+    the tree's ``height``, and any others) with the tree's ``root`` and the ``path`` to it.
+    ``levels`` are climbed at a time."""
+    def climb(block: pa.Table) -> pa.Table:
         return _climb(block, levels)
 
+    highest = leaves.agg(F.max("height")).first()[0] or 0
+    nodes = leaves
     bands = []
     for band in range(max(1, -(-highest // levels))):
+        schema = T.StructType([*nodes.schema, *T.StructType.fromDDL(
+            f"top_lo bigint, top_hi bigint, top string, path {_PATH}")])
         bucket = F.shiftright("lo", levels * (band + 1))
-        climbed = stored(nodes.groupBy("tree", bucket).applyInPandas(climb, schema), "tree-band")
-        bands.append(climbed)
-        nodes = climbed.where("lo = top_lo").select(
+        bands.append(stored(nodes.groupBy("tree", bucket).applyInArrow(climb, schema), "tree-band"))
+        nodes = bands[-1].where("lo = top_lo").select(
             "tree", "lo", F.col("top_hi").alias("hi"), F.col("top").alias("digest"),
             F.greatest(F.col("height") - levels, F.lit(0)).alias("height"))
-    proven = bands.pop().select("tree", "lo", "hi", F.col("top").alias("root"), "path")
+    proven = bands.pop().withColumnRenamed("top", "root").drop("top_lo", "top_hi")
     while bands:
         shift = levels * len(bands)
-        below = bands.pop().select("tree", "lo", "hi", "path").alias("below")
-        above = proven.alias("above")
-        contained = ((F.col("below.tree") == F.col("above.tree"))
-                     & (F.shiftright("below.lo", shift) == F.shiftright("above.lo", shift))
-                     & (F.col("below.lo") >= F.col("above.lo")) & (F.col("below.hi") <= F.col("above.hi")))
-        proven = below.join(above, contained).select(
-            "below.tree", "below.lo", "below.hi", "above.root",
-            F.concat("below.path", "above.path").alias("path"))
-    return proven.select("tree", F.col("lo").alias("rank"), "root", "path")
+        below = bands.pop().drop("top_lo", "top_hi", "top")
+        above = proven.select("root", *[F.col(c).alias(f"above_{c}") for c in ("tree", "lo", "hi", "path")])
+        contained = ((F.col("tree") == F.col("above_tree"))
+                     & (F.shiftright("lo", shift) == F.shiftright("above_lo", shift))
+                     & (F.col("lo") >= F.col("above_lo")) & (F.col("hi") <= F.col("above_hi")))
+        proven = below.join(above, contained).withColumn("path", F.concat("path", "above_path")).drop(
+            "above_tree", "above_lo", "above_hi", "above_path")
+    return proven
+
+
+def _as_trees(numbered: DataFrame) -> DataFrame:
+    """Rows numbered in the order of ``tree`` as leaves for :func:`prove`."""
+    trees = stored(numbered.groupBy("tree").agg(F.min("number").alias("first"), F.max("number").alias("last")),
+                   "trees")
+    rank = F.col("number") - F.col("first")
+    last = F.col("last") - F.col("first")
+    height = F.when(last == 0, 0).otherwise(F.length(F.bin(last)))
+    return numbered.join(trees, "tree").select(
+        *numbered.columns, rank.alias("lo"), rank.alias("hi"), height.alias("height")).drop("number")
 
 
 def manifest(docs: DataFrame, leaf: Column, key: str = "doc_id", group: str = "lang",
@@ -134,19 +141,17 @@ def manifest(docs: DataFrame, leaf: Column, key: str = "doc_id", group: str = "l
     another version of it."""
     # The null group is the empty text, which sorts before all others.
     rows = docs.select(F.coalesce(F.concat(F.lit("="), name(group).cast("string")), F.lit("")).alias("tree"),
-                       name(key).alias("key"), leaf.alias("leaf"),
+                       name(key).alias("key"), leaf.alias("digest"),
                        *[value.alias(f"carried_{c}") for c, value in (carried or {}).items()])
-    numbered = stored(number_rows(stored(rows, "leaves"), ["tree", "key", "leaf"], "number"), "ranked-leaves")
-    firsts = numbered.groupBy("tree").agg(F.min("number").alias("first"))
-    ranked = numbered.join(firsts, "tree").withColumn("rank", F.col("number") - F.col("first"))
-    proven = prove(ranked.select("tree", "rank", F.col("leaf").alias("digest")), levels)
-
-    subroots = stored(number_rows(proven.where("rank = 0").select(
-        F.col("tree").alias("of"), F.col("root").alias("digest")), ["of"], "number"), "subroots")
-    upper = prove(subroots.select(F.lit("").alias("tree"), (F.col("number") - 1).alias("rank"), "digest"), levels)
-    upper = subroots.join(upper, F.col("number") - 1 == F.col("rank")).select(
-        F.col("of").alias("tree"), F.col("root").alias("whole"), F.col("path").alias("upper_path"))
-    return ranked.join(proven, ["tree", "rank"]).join(upper, "tree").select(
-        F.col("key").alias(key), "leaf", F.col("root").alias("subroot"), F.col("whole").alias("root"),
-        F.concat("path", "upper_path").alias("path"),
+    numbered = number_rows(stored(rows, "leaves"), ["tree", "key", "digest"], "number")
+    proven = prove(_as_trees(stored(numbered, "ranked-leaves")), levels)
+
+    subroots = stored(proven.where("lo = 0").select("tree", F.col("root").alias("digest")), "subroots")
+    ordered = stored(number_rows(subroots, ["tree"], "number").select(
+        F.lit("").alias("tree"), F.col("tree").alias("of"), "digest", "number"), "ordered-subroots")
+    upper = stored(prove(_as_trees(ordered), levels).select(
+        F.col("of").alias("tree"), F.col("root").alias("whole"), F.col("path").alias("upper_path")), "upper-paths")
+    return proven.join(upper, "tree").select(
+        F.col("key").alias(key), F.col("digest").alias("leaf"), F.col("root").alias("subroot"),
+        F.col("whole").alias("root"), F.concat("path", "upper_path").alias("path"),
         *[F.col(f"carried_{c}").alias(c) for c in carried or {}])
