@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,61 @@ def test_personal_data_and_disclosing_terms(spark):
     assert masked[10] == "the sky number 0" and masked[91] is None
 
 
+def test_personal_data_is_masked_whatever_the_other_columns_are_called(spark):
+    rows = [(None, f"the {w} met Zorbax at a@b.cd {w}", "x@y.z", "p") for w in ("rain", "snow", "wind")]
+    rows += [(1, f"the sky met number {i}", None, None) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, email string, term string")
+    got = privacy.mask(df)
+    assert got.columns == df.columns
+    found = [r for r in got.collect() if r["email"]]
+    assert sorted(r["text"] for r in found) == [
+        f"the {w} met [term] at [email] {w}" for w in ("rain", "snow", "wind")]
+    assert {(r["doc_id"], r["email"], r["term"]) for r in found} == {(None, "x@y.z", "p")}
+
+
+def test_copies_are_one_witness(spark):
+    text = "the rain met Zorbax at a@b.cd with Quimby"
+    rows = [(i, text) for i in range(5)] + [(10 + i, f"the sky number {i}") for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["text"] for r in privacy.mask(df).where("doc_id < 5").collect()} == {text.replace("a@b.cd", "[email]")}
+
+
+def test_masking_time_grows_with_the_number_of_addresses(spark):
+    def seconds(n):
+        df = spark.createDataFrame([(1, "".join(f"u{i}@b.cd é " for i in range(n)))], "doc_id long, text string")
+        start = time.monotonic()
+        assert privacy.mask(df).first()["text"] == "[email] é " * n
+        return time.monotonic() - start
+
+    seconds(100)
+    short = seconds(10_000)
+    assert seconds(80_000) < 16 * short + 5
+
+
+def test_base_spans_match_a_plain_search(spark):
+    pick = random.Random(9)
+    pieces = ["a.b@c.de", "@x.y", "1.2.3.4", "300.1.1.1", "001.2.3.4.5", "4111 1111 1111 1111", "4111-1111", "+1 (555) 123-4567",
+              "+12", "+1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6", " ", "é😀", "x", ".", "-", "7", "@", "\n"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(1, 25))) for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    def holds(kind, match):
+        digits = re.sub("[^0-9]", "", match)
+        return {"email": True, "ip": all(int(p) <= 255 for p in match.split(".") if kind == "ip"),
+                "card": 13 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]
+
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for r in privacy.with_entities(df).collect():
+        for kind, pattern in plain.items():
+            assert [(s["start"], s["end"]) for s in r[kind]] == [
+                m.span() for m in re.finditer(pattern, r["text"]) if holds(kind, m[0])], (kind, r["text"])
+
+
 @pytest.mark.parametrize("weights, others, blocks", [
     ({"a": 200.0, "b": 80.0, "c": 80.0, "d": 39.0, "e": 1.0}, 0, 3),
     ({"a": 4.0, "b": 3.0, "c": 2.0}, 17, 150),
