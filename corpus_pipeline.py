@@ -19,8 +19,10 @@ from starling.sources.tables import read_staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    judged = quality.judge(quality.measure(docs))
-    return where_computed(judged, F.col("kept")).select(*[name(c) for c in docs.columns])
+    # The row travels in one column, so that no signal takes the place of one of its own.
+    rows = docs.select(F.struct(*[name(c) for c in docs.columns]).alias("document"), "text", "lang")
+    judged = quality.judge(quality.measure(rows))
+    return where_computed(judged, F.col("kept")).select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -33,7 +35,9 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, source_dir: s
 
 def masked_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     masked = privacy.mask(docs)
-    return masked.withColumn("n_chars", F.length("text").cast(masked.schema["n_chars"].dataType))
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def training_stream(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
