@@ -49,8 +49,7 @@ def _typed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price lines paired with their own product line, typed by the product
     dimension as stored."""
     cleaned = S.clean_feeds(spark, source_dir, ("product_list",))
-    dims = S.write_dimensions(TableStore(spark, scratch_root(spark, "analytics")),
-                              S.build_dimensions(cleaned, ("dim_product",)))
+    dims = S.write_dimensions(TableStore(spark, scratch_root(spark, "analytics")), cleaned, ("dim_product",))
     d = (dims["dim_product"].filter(F.col("PRODUCT_REFERENCE_NUMBER") >= 1)
          .select(F.col("PRODUCT_ID").alias("__pid"), "PRODUCT_TYPE"))
     prices = W.numbered_lines(read_staged(spark, source_dir, "line_item_data_prices"),

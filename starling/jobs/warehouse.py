@@ -26,8 +26,7 @@ def _store(spark: SparkSession) -> TableStore:
 def _dimensions(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
     """Build, store and read back the dimensions."""
     cleaned = S.clean_feeds(spark, source_dir, DIMENSION_TABLES)
-    dims = S.build_dimensions(cleaned, tuple(names) if names else S.DIMENSIONS)
-    return S.write_dimensions(_store(spark), dims)
+    return S.write_dimensions(_store(spark), cleaned, tuple(names or S.DIMENSIONS))
 
 
 def _one_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -84,39 +83,41 @@ def join_order_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
                                    c["order_with_merchant_data"])
 
 
-def _fact_joined(spark: SparkSession, source_dir: str, paired: bool) -> DataFrame:
-    return _fact_from(spark, source_dir, _dimensions(spark, source_dir), paired)
+def _order_tables(spark: SparkSession, source_dir: str, paired: bool) -> dict[str, DataFrame]:
+    """The cleaned order tables, stored by order id."""
+    cleaned = S.clean_feeds(spark, source_dir, ORDER_TABLES)
+    if paired:
+        for table in ("line_item_data_prices", "line_item_data_products"):
+            cleaned[table] = W.numbered_lines(read_staged(spark, source_dir, table), clean_operations)
+    return S.store_by_order(_store(spark), cleaned)
 
 
-def _fact_from(spark: SparkSession, source_dir: str, dims: dict[str, DataFrame],
-               paired: bool) -> DataFrame:
-    cleaned = S.clean_feeds(spark, source_dir, ORDER_TABLES)
-    staged = ({t: read_staged(spark, source_dir, t)
-               for t in ("line_item_data_prices", "line_item_data_products")}
-              if paired else None)
-    return S.fact_inputs(cleaned, dims, staged)
+def _fact(spark: SparkSession, source_dir: str, dims: dict[str, DataFrame], paired: bool) -> DataFrame:
+    orders = _order_tables(spark, source_dir, paired)
+    return W.fact_order(S.fact_inputs(orders, dims, paired),
+                        orders["order_data"].select(F.col("order_id").alias("ORDER_ID")))
 
 
 def lookup_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return W.lookup_dimension_keys(_fact_joined(spark, source_dir, paired=False))
+    return W.lookup_dimension_keys(S.fact_inputs(
+        S.clean_feeds(spark, source_dir, ORDER_TABLES), _dimensions(spark, source_dir)))
 
 
 def fact_order(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store(spark)
-    fact = W.fact_order(_fact_joined(spark, source_dir, paired=False))
+    fact = _fact(spark, source_dir, _dimensions(spark, source_dir), paired=False)
     return store.write(fact, S.DW, "fact_order")
 
 
 def fact_order_line_grain(spark: SparkSession, source_dir: str) -> DataFrame:
-    return W.fact_order(_fact_joined(spark, source_dir, paired=True))
+    return _fact(spark, source_dir, _dimensions(spark, source_dir), paired=True)
 
 
 def presentation_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flat sales table for dashboards, from the stored star."""
     store = _store(spark)
     dims = _dimensions(spark, source_dir)
-    fact = store.write(W.fact_order(_fact_from(spark, source_dir, dims, paired=True)),
-                       S.DW, "fact_order")
+    fact = store.write(_fact(spark, source_dir, dims, paired=True), S.DW, "fact_order")
     return store.write(W.presentation_sales(fact, dims), S.DW, "presentation_sales")
 
 

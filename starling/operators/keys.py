@@ -78,7 +78,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str,
         _RANGE, (F.sum("count").over(Window.orderBy(_RANGE)) - F.col("count")).alias(_BEFORE))
     place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*sort_columns(df, order_by)))
     numbered = (ranged.repartitionById(n_ranges + 1, F.col(_RANGE)).withColumn("__place", place)
-                .join(F.broadcast(before), _RANGE))  # one row for each range
+                .join(F.broadcast(before), _RANGE, "left"))  # one row for each range
     number = (F.col(_BEFORE) + F.col("__place")).cast("bigint").alias(name)
     body = [qcol(c) for c in columns]
     return numbered.select(number, *body) if first else numbered.select(*body, number)

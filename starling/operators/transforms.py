@@ -99,11 +99,18 @@ def fill_missing(df: DataFrame, value: str = P.MISSING_TEXT,
     return _replace_columns(df, {c: F.coalesce(X.qcol(c), F.lit(value)) for c in targets})
 
 
+def by_order(df: DataFrame) -> DataFrame:
+    """Partition an order table by order id.  Equal rows share it, so removing
+    repeats and joining on it afterwards both use this one shuffle."""
+    return df.repartition("order_id") if "order_id" in df.columns else df
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Drop rows equal to another in every column (NULL equals NULL).
 
     One hash shuffle on all columns with map-side partial aggregation, so a
-    group of identical rows is collapsed before it crosses the network.
+    group of identical rows is collapsed before it crosses the network; none if
+    the rows are partitioned by one of their columns already.
     """
     return df.dropDuplicates()
 

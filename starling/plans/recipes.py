@@ -17,13 +17,14 @@ from starling.operators import transforms as T
 Recipe = Callable[[DataFrame], DataFrame]
 
 
-def clean_operations(df: DataFrame) -> DataFrame:
+def clean_operations(df: DataFrame, partitioned: bool = False) -> DataFrame:
     """Operations feeds: money detection and conversion, whole-table
     deduplication, quantity parsing, index removal.  No fill, no date
-    parsing, names keep their case."""
+    parsing, names keep their case.  ``partitioned`` says that the rows are
+    partitioned by order id already."""
     df = T.trim_headers(df)
     df = T.parse_currency(df)
-    df = T.dedup_rows(df)
+    df = T.dedup_rows(df if partitioned else T.by_order(df))
     df = T.parse_quantity(df)
     return T.drop_index(df)
 
@@ -65,7 +66,7 @@ def clean_staff_data(df: DataFrame) -> DataFrame:
 
 
 def clean_order_merchant(df: DataFrame) -> DataFrame:
-    return (df.transform(T.drop_index).transform(T.dedup_rows)
+    return (df.transform(T.drop_index).transform(T.by_order).transform(T.dedup_rows)
             .transform(T.fill_missing).transform(T.upper_headers))
 
 
@@ -76,7 +77,7 @@ def clean_campaign_data(df: DataFrame) -> DataFrame:
 
 
 def clean_campaign_transactions(df: DataFrame) -> DataFrame:
-    return (df.transform(T.drop_index).transform(T.dedup_rows)
+    return (df.transform(T.drop_index).transform(T.by_order).transform(T.dedup_rows)
             .transform(T.fill_missing).transform(T.parse_transaction_date)
             .transform(T.parse_arrival_days).transform(T.upper_headers))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starling.plans import recipes as R
 from starling.plans import warehouse as W
+from starling.session import in_parallel
 from starling.sources.store import TableStore
 from starling.sources.tables import FEEDS, read_staged
 
@@ -52,10 +53,12 @@ def build_dimensions(cleaned: Mapping[str, DataFrame],
     return {name: builders[name]() for name in names}
 
 
-def write_dimensions(store: TableStore, dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store each dimension in the warehouse namespace, replacing it, and
+def write_dimensions(store: TableStore, cleaned: Mapping[str, DataFrame],
+                     names: tuple[str, ...] = DIMENSIONS) -> dict[str, DataFrame]:
+    """Build the named dimensions, store each in the warehouse namespace and
     return the stored tables."""
-    return {name: store.write(df, DW, name) for name, df in dims.items()}
+    return dict(in_parallel(lambda name: (name, store.write(
+        build_dimensions(cleaned, (name,))[name], DW, name)), names))
 
 
 def dimension_rows(dims: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -63,18 +66,23 @@ def dimension_rows(dims: Mapping[str, DataFrame]) -> dict[str, int]:
     return {name: df.count() for name, df in dims.items()}
 
 
+def order_key(df: DataFrame) -> str | None:
+    """The column that holds the order id, if there is one."""
+    return next((c for c in df.columns if c.lower() == "order_id"), None)
+
+
+def store_by_order(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store cleaned order tables by order id and return them read back: the
+    joins on it then need no shuffle, however often they run."""
+    return dict(in_parallel(lambda item: (item[0], store.write(
+        item[1], "orders", item[0], bucket_by=order_key(item[1]))), tables.items()))
+
+
 def fact_inputs(cleaned: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
-                staged_lines: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Joined fact rows (before defaults).  With ``staged_lines`` (the raw
-    price and product line tables) lines are paired by line number."""
-    if staged_lines is None:
-        prices = cleaned["line_item_data_prices"]
-        products = cleaned["line_item_data_products"]
-        paired = False
-    else:
-        prices = W.numbered_lines(staged_lines["line_item_data_prices"], R.clean_operations)
-        products = W.numbered_lines(staged_lines["line_item_data_products"], R.clean_operations)
-        paired = True
-    return W.fact_rows(cleaned["order_data"], prices, products, cleaned["order_delays"],
+                paired: bool = False) -> DataFrame:
+    """Joined fact rows (before defaults).  With ``paired``, lines carry their
+    number within the order (:func:`warehouse.numbered_lines`) and meet by it."""
+    return W.fact_rows(cleaned["order_data"], cleaned["line_item_data_prices"],
+                       cleaned["line_item_data_products"], cleaned["order_delays"],
                        cleaned["transactional_campaign_data"],
                        cleaned["order_with_merchant_data"], dims, paired=paired)

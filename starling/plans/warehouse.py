@@ -288,7 +288,7 @@ def numbered_lines(staged: DataFrame, clean) -> DataFrame:
     source_file then row_index (ties by the other columns, identical rows
     once), then clean them keeping the number in ``__line``."""
     numbered = number_within(staged, "order_id", ["source_file", "row_index"], "__line")
-    return clean(numbered)
+    return clean(numbered, partitioned=True)
 
 
 def paired_lines(prices: DataFrame, products: DataFrame, carry: list[str] = ()) -> DataFrame:
@@ -303,10 +303,11 @@ def paired_lines(prices: DataFrame, products: DataFrame, carry: list[str] = ())
             .select("__l_order", "price", "quantity", "product_id", *carry))
 
 
-def fact_order(joined: DataFrame) -> DataFrame:
-    """Number the fact rows by ORDER_ID then every other column."""
+def fact_order(joined: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Number the fact rows by ORDER_ID then every other column.  ``orders``
+    can give the ORDER_IDs, to cut them into ranges without the joins."""
     measured = fact_measures(joined)
-    numbered = number_rows(measured, ["ORDER_ID"], "ORDER_REFERENCE_NUMBER")
+    numbered = number_rows(measured, ["ORDER_ID"], "ORDER_REFERENCE_NUMBER", keys=orders)
     return numbered.select(*FACT_COLUMNS)
 
 

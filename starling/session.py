@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Independent tables (and departments) are submitted as concurrent Spark
+# jobs; small jobs do not fill a cluster one at a time.
+PARALLEL_JOBS = 8
+
+
+def in_parallel(fn, items, workers: int = PARALLEL_JOBS) -> list:
+    """Run ``fn`` over ``items`` from a thread pool; results in item order.
+    Spark sessions accept jobs from several threads at once."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def local_session(cores: int = 8, app: str = "starling") -> SparkSession:
     """A local session configured the way the library expects: UTC wall
     clock, adaptive execution, small shuffle fan-out, no web UI."""

@@ -31,7 +31,7 @@ def test_second_day_holds_only_its_own_files(spark, tmp_path):
     second = _feed(tmp_path / "day2", {"product_list.csv": ["B1"], "pg_products.csv": ["C1"]})
     store = TableStore(spark, root)
     run_department(spark, "business", second, store)
-    names = store.current("business_staging_cleaned")
+    names = store.tables("business_staging_cleaned")
     found = [i for n in names for i in _ids(spark, store.read("business_staging_cleaned", n))]
     assert sorted(found) == ["B1", "C1"]
 
