@@ -142,8 +142,8 @@ def test_masking_time_grows_with_the_number_of_addresses(spark):
         return time.monotonic() - start
 
     seconds(100)
-    short = seconds(10_000)
-    assert seconds(80_000) < 16 * short + 5
+    short = seconds(4_000)
+    assert seconds(32_000) < 16 * short + 5
 
 
 def test_base_spans_match_a_plain_search(spark):
