@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 
 from starling.functions import patterns as P
 from starling.functions.expressions import qcol
-from starling.sources import decoders
+from starling.sources import decoders, split_csv
 
 # The decoding functions run in Python tasks; ship them (and the decoders)
 # with the tasks so executors need not have this package installed.
@@ -65,8 +65,9 @@ def read_csv_feed(spark: SparkSession, paths: str | Sequence[str], multiline: bo
     tokens of :data:`CSV_NA_TOKENS` become NULL; a column whose present
     cells are all integers becomes bigint, every other column stays text
     exactly as written (dates included).  ``multiline`` allows quoted line
-    breaks, which makes each file one task.  Files whose headers differ are
-    joined by column name; a column that a file lacks is NULL there.
+    breaks; files of more than one split are still read by many tasks.  Files
+    whose headers differ are joined by column name; a column that a file lacks
+    is NULL there.
     """
     tables = [_read_csv(spark, same, multiline, index_column, source_column)
               for same in _by_header(spark, _as_list(paths))]
@@ -105,15 +106,41 @@ def _by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
 def _read_csv(spark: SparkSession, paths: list[str], multiline: bool, index_column: str,
               source_column: str | None) -> DataFrame:
     """Files with one header, as text."""
-    raw = (spark.read.option("header", True).option("multiLine", multiline)
-           .option("escape", '"').option("inferSchema", False)
-           .option("mode", "FAILFAST").csv(paths))
+    options = {"escape": '"', "mode": "FAILFAST"}
+
+    def read(multiline: bool) -> DataFrame:
+        return (spark.read.options(header=True, multiLine=multiline, inferSchema=False, **options)
+                .csv(paths))
+
+    raw, file_path = read(multiline), F.col("_metadata.file_path")
+    columns = raw.columns
+    if multiline and _input_bytes(raw) > _split_bytes(spark):
+        records = split_csv.split_records(spark, paths)
+        if records is None:
+            raw = read(False)
+        else:
+            fields = F.from_csv("record", ", ".join(f"c{i} string" for i in range(len(columns))),
+                                options)
+            raw = (records.select(split_csv.FILE, fields.alias("fields"))
+                   .select(*[F.col(f"fields.c{i}").alias(c) for i, c in enumerate(columns)],
+                           split_csv.FILE))
+            file_path = F.col(split_csv.FILE)
     names = [index_column if (c == f"_c{i}" and i == 0) else
-             (f"Unnamed: {i}" if c == f"_c{i}" else c) for i, c in enumerate(raw.columns)]
-    tag = ([file_base_name(F.col("_metadata.file_path")).alias(source_column)]
-           if source_column else [])
+             (f"Unnamed: {i}" if c == f"_c{i}" else c) for i, c in enumerate(columns)]
+    tag = [file_base_name(file_path).alias(source_column)] if source_column else []
     return raw.select([F.when(qcol(c).isin(*P.CSV_NA_TOKENS), F.lit(None))
-                       .otherwise(qcol(c)).alias(n) for c, n in zip(raw.columns, names)] + tag)
+                       .otherwise(qcol(c)).alias(n) for c, n in zip(columns, names)] + tag)
+
+
+def _input_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, as listed for its plan."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    """The largest part of a file that one task reads."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
 
 
 # ---------------------------------------------------------------- Parquet
