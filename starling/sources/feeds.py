@@ -4,9 +4,9 @@ CSV, Parquet and JSON are read by Spark's own readers.  Spreadsheets, web
 pages and pickled frames are whole-file formats: they are read as a
 many-file job (``binaryFile`` + ``mapInPandas``), one file per task, so
 they scale with the number of files.  ``mapInPandas`` needs its schema up
-front, so a first pass reports each file's columns and value kinds (one
-small row per file and column), these are merged by column name, and a
-second pass decodes with the merged schema.
+front.  Unless the caller gives one, a first pass reports each file's columns
+and value kinds (one small row per file and column), these are merged by column
+name, and a second pass decodes with the merged schema.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import sys
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from threading import Lock
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -145,6 +146,11 @@ def _split_bytes(spark: SparkSession) -> int:
 
 # ---------------------------------------------------------------- Parquet
 
+#: Held while a read is planned, as the setting that nanoseconds need is the
+#: whole session's and feeds are read from several threads.
+_READS_NANOS = Lock()
+
+
 def _nanos_columns(path: str) -> list[str]:
     """Columns stored as nanosecond timestamps, read from one file footer."""
     import pyarrow.parquet as pq
@@ -177,7 +183,11 @@ def read_parquet_feed(spark: SparkSession, paths: str | Sequence[str],
                       source_column: str | None = None) -> DataFrame:
     """Parquet files as stored.  Nanosecond timestamps, which Spark rejects,
     are read as numbers and truncated to microseconds."""
-    paths = _as_list(paths)
+    with _READS_NANOS:
+        return _read_parquet(spark, _as_list(paths), source_column)
+
+
+def _read_parquet(spark: SparkSession, paths: list[str], source_column: str | None) -> DataFrame:
     try:
         df = spark.read.parquet(*paths)
         return tag_source_file(df, source_column) if source_column else df
@@ -257,6 +267,10 @@ def integer_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 # ---------------------------------------------------------------- whole-file formats
 
+#: Types that cells of these formats are read as.
+CELL_TYPES = ("boolean", "bigint", "double", "timestamp_ntz", "string")
+
+
 def _value_kind(value) -> str:
     if value is None or (isinstance(value, float) and pd.isna(value)) or value is pd.NA:
         return "null"
@@ -330,16 +344,9 @@ def _convert(series: pd.Series | None, kind: str, rows: int) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def read_whole_files(spark: SparkSession, paths: str | Sequence[str], fmt: str,
-                     source_column: str | None = None) -> DataFrame:
-    """Decode many ``fmt`` files ('xlsx', 'html' or 'pickle') in parallel.
-
-    Returns the union of the files' rows by column name; with
-    ``source_column`` each row is tagged with its file's base name.
-    """
-    decode = decoders.DECODERS[fmt]
-    text_numbers = fmt == "html"
-    files = spark.read.format("binaryFile").load(_as_list(paths)).select("path", "content")
+def _found_kinds(files: DataFrame, fmt: str) -> dict[str, str]:
+    """Each column of the decoded ``files`` with its type, in file order."""
+    decode, text_numbers = decoders.DECODERS[fmt], fmt == "html"
 
     def scan(batches):
         for batch in batches:
@@ -355,8 +362,31 @@ def read_whole_files(spark: SparkSession, paths: str | Sequence[str], fmt: str,
               .groupBy("name").agg(F.min(F.struct("path", "pos")).alias("first"),
                                    F.collect_set("kind").alias("kinds"))
               .orderBy("first").collect())  # one row for each column name
-    names = [r["name"] for r in layout]
-    target = {r["name"]: _merge_kinds(r["kinds"]) for r in layout}
+    return {r["name"]: _merge_kinds(r["kinds"]) for r in layout}
+
+
+def _given_kinds(schema: str | T.StructType) -> dict[str, str]:
+    fields = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    kinds = {f.name: f.dataType.simpleString() for f in fields}
+    if other := set(kinds.values()) - set(CELL_TYPES):
+        raise ValueError(f"cells can be read as {', '.join(CELL_TYPES)}, not as {sorted(other)}")
+    return kinds
+
+
+def read_whole_files(spark: SparkSession, paths: str | Sequence[str], fmt: str,
+                     source_column: str | None = None,
+                     schema: str | T.StructType | None = None) -> DataFrame:
+    """Decode many ``fmt`` files ('xlsx', 'html' or 'pickle') in parallel.
+
+    Returns the union of the files' rows by column name; with
+    ``source_column`` each row is tagged with its file's base name.  With a
+    ``schema`` each file is read and decoded once; its columns are returned, NULL
+    where a file lacks them.  Text in a column of numbers fails the read.
+    """
+    decode = decoders.DECODERS[fmt]
+    files = spark.read.format("binaryFile").load(_as_list(paths)).select("path", "content")
+    target = _given_kinds(schema) if schema is not None else _found_kinds(files, fmt)
+    names = list(target)
     fields = [T.StructField(n, T._parse_datatype_string(target[n]), True) for n in names]
     if source_column:
         fields.append(T.StructField(source_column, T.StringType(), True))
@@ -381,19 +411,22 @@ def read_whole_files(spark: SparkSession, paths: str | Sequence[str], fmt: str,
     return out
 
 
-def read_excel_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    return read_whole_files(spark, paths, "xlsx")
+def read_excel_feed(spark: SparkSession, paths: str | Sequence[str],
+                    schema: str | T.StructType | None = None) -> DataFrame:
+    return read_whole_files(spark, paths, "xlsx", schema=schema)
 
 
-def read_html_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    return read_whole_files(spark, paths, "html")
+def read_html_feed(spark: SparkSession, paths: str | Sequence[str],
+                   schema: str | T.StructType | None = None) -> DataFrame:
+    return read_whole_files(spark, paths, "html", schema=schema)
 
 
 def read_pickle_feed(spark: SparkSession, paths: str | Sequence[str],
-                     allow_pickle: bool = False) -> DataFrame:
+                     allow_pickle: bool = False,
+                     schema: str | T.StructType | None = None) -> DataFrame:
     """Pickled pandas frames.  Refused unless ``allow_pickle`` is set, since
     unpickling runs code: use it for trusted feeds only."""
     if not allow_pickle:
         raise PermissionError("reading pickle feeds runs code from the files; "
                               "pass allow_pickle=True for a trusted source")
-    return read_whole_files(spark, paths, "pickle")
+    return read_whole_files(spark, paths, "pickle", schema=schema)
