@@ -2,8 +2,11 @@
 
 A page is parsed into a tree.  Elements that never hold the article (menus,
 site headers and footers, side bars, notices, adverts, forms, scripts, reader
-comments) are left out first, by tag, role or class name.  Every remaining
-element gets its *text density*: characters per tag, lowered by the share of
+comments) are left out first, by tag, role or class name.  A name counts as a
+whole: ``sidebar`` and ``left-sidebar`` name a side bar, ``has-sidebar`` names what
+lies beside it, and ``social-science`` is a subject.  Headings are never left out
+by name, nor is an element that turns out to hold the page's ``main`` element, or a
+form around a whole article.  Every remaining element gets its *text density*: characters per tag, lowered by the share of
 its characters that lie in links.  An element's *density sum* adds up the
 densities of its children, and the element with the largest sum is the core of
 the article.  The smallest density on the path from the core up to the body is
@@ -15,8 +18,9 @@ The text keeps whole blocks in page order with ``\\n\\n`` between them; white
 space inside a block is one space, and character references are decoded.
 
 Null or blank html gives an empty text.  Unclosed and stray tags are accepted.
-Repeated pages give the same text each, an empty table an empty result, and an
-input column with the name of an added one gives way.
+Of elements with equal density sums the one with more text is the core, then the
+one that ends first.  Repeated pages give the same text each, an empty table an
+empty result, and an input column with the name of an added one gives way.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -48,12 +53,23 @@ BLOCKS = frozenset(
     "nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
 #: Elements that never hold article text.
 LEFT_OUT = frozenset("head title nav footer aside form button select menu dialog label input".split())
-#: Words in class, id or role that mark such an element.
+#: Names in class, id or role that mark such an element, alone or as the last part
+#: of a longer name (``main-menu``).
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navigation "
-    "navbar menu breadcrumb breadcrumbs sidebar aside footer header masthead notice notices cookie "
+    "navbar menu breadcrumb breadcrumbs sidebar aside footer notice notices cookie "
     "cookies consent popup modal newsletter subscribe signup share sharing social related comment "
     "comments disqus replies pagination pager search widget complementary contentinfo alert".split())
+#: Names of site headers; an ``entry-header`` holds the article's title.
+SITE_HEADERS = frozenset("header masthead site-header global-header top-header main-header".split())
+#: With one of these as last part, the first part says what a longer name is
+#: (``comment-list``).
+HOLDERS = frozenset(
+    "area bar block box buttons container content form group holder inner item items links list "
+    "panel posts section slot text thread unit widget wrap wrapper".split())
+#: First parts that speak of something beside the element.
+BESIDE = frozenset("has with no without hide show".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A new element of the key closes an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -66,32 +82,55 @@ class Node:
     __slots__ = ("tag", "parent", "children", "text", "start", "end", "out",
                  "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: Node | None, start: int, out: bool):
+    def __init__(self, tag: str, parent: Node | None, start: int, out: str | None):
         self.tag, self.parent, self.start, self.end, self.out = tag, parent, start, start, out
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
-def _is_left_out(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in LEFT_OUT:
-        return True
+@lru_cache(maxsize=10_000)
+def _marks(name: str) -> bool:
+    """Whether a class name, id or role says that an element holds no article."""
+    parts = [p for p in re.split(r"[^a-z]+", name) if p]
+    if not parts or parts[0] in BESIDE:
+        return False
+    return (name in SITE_HEADERS or parts[-1] in LEFT_OUT_NAMES
+            or (parts[0] in LEFT_OUT_NAMES and parts[-1] in HOLDERS))
+
+
+def _left_out_by(tag: str, attributes: str, parent: Node) -> str | None:
+    """What leaves an element out: its tag, a name, or being a form."""
+    if parent.out == "tag" or (tag in LEFT_OUT and tag != "form"):
+        return "tag"
     if tag == "header":  # an article's own header holds its title
-        while parent and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
-    if tag in ("html", "body", "article", "main") or not attributes:
-        if tag != "article":
-            return False
-    words = {w for found in NAMES.findall(attributes)
-             for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    return bool(words & LEFT_OUT_NAMES)
+        up = parent
+        while up and up.tag not in ("article", "main"):
+            up = up.parent
+        if up is None:
+            return "tag"
+    if parent.out or tag == "form":
+        return parent.out or "form"
+    if attributes and tag not in HEADINGS and tag not in ("html", "body", "main"):
+        names = (n for found in NAMES.findall(attributes) for n in "".join(found).lower().split())
+        if any(map(_marks, names)):
+            return "name"
+    return None
+
+
+def _take_back(tag: str, parent: Node) -> None:
+    """Keep the elements around this one if it shows that they hold the article."""
+    if (tag == "main" and parent.out in ("form", "name")
+            or tag in ("article", "h1") and parent.out == "form"):
+        up = parent
+        while up and up.out:
+            up.out, up = None, up.parent
 
 
 def parse(html: str) -> tuple[Node, list[tuple[str, Node] | None]]:
     """The tree, and the page's pieces of text with their elements in page
     order; None stands where a block begins or ends."""
-    root = node = Node("html", None, 0, False)
+    root = node = Node("html", None, 0, None)
     pieces: list[tuple[str, Node] | None] = []
 
     def leave(to: Node) -> Node:
@@ -134,7 +173,8 @@ def parse(html: str) -> tuple[Node, list[tuple[str, Node] | None]]:
         if tag in ("br", "hr"):
             pieces.append((" ", node))
         attributes = m["attributes"] or m["attributes2"] or ""
-        child = Node(tag, node, len(pieces), node.out or _is_left_out(tag, attributes, node))
+        _take_back(tag, node)
+        child = Node(tag, node, len(pieces), _left_out_by(tag, attributes, node))
         node.children.append(child)
         if tag not in VOID and not attributes.endswith("/"):
             node = child
