@@ -12,9 +12,10 @@ the lookup table in memory is bounded however large the benchmark is; the
 documents are read once for each block and never move.
 
 Words are runs of letters and digits in lower case.  Items with fewer words
-than a seed spans are found only where all their words stand in a row; items
-without words, and null texts on either side, match nothing.  Repeated items and
-repeated documents are reported each.
+than a seed spans are found only where all their words stand in a row.  Those of
+fewer than ``SHORTEST_PASSAGE`` words, which ordinary sentences hold too, count only
+as the whole text of a document.  Items without words, and null texts on either
+side, match nothing.  Repeated items and repeated documents are reported each.
 """
 
 from __future__ import annotations
@@ -31,11 +32,15 @@ from pyspark.sql import functions as F
 
 from starling.llm.columns import as_batch, name, text_of
 
-#: 1: the word counts, 0: any word may stand there.
-SEEDS = ("11011011", "1110010111", "11001010011")
+#: 1: the word counts, 0: any word may stand there.  Together they find a window of
+#: 15 words wherever three of them were replaced.
+SEEDS = ("11011011", "1110010111", "11001010011", "1110100011")
+#: Finds two replaced words in items of 11 and 12 words, where the others miss a few.
+SHORT_ITEM_SEED, SHORT_ITEM = "110111", 12
 WINDOW = 15
 MIN_AGREEMENT = 0.8
-BLOCK_CHARACTERS = 8_000_000
+SHORTEST_PASSAGE = 5
+BLOCK_CHARACTERS = 32_000_000
 
 _WORD = re.compile(r"[^\W_]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -74,12 +79,15 @@ class ItemIndex:
         for i, (_, ids) in enumerate(self.items):
             if 0 < len(ids) < max(map(len, SEEDS)):
                 self.short[int(ids[0])].append(i)
-        for seed in SEEDS:
-            found = [(h, i, s) for i, (_, ids) in enumerate(self.items)
-                     for s, h in zip(*_seed_hashes(ids, seed))]
-            found.sort()
-            self.by_seed.append((seed, np.array([h for h, _, _ in found], np.uint64),
-                                 [(i, int(s)) for _, i, s in found]))
+        for seed in (*SEEDS, SHORT_ITEM_SEED):
+            windows = [_seed_hashes(ids if seed in SEEDS or len(ids) <= SHORT_ITEM else ids[:0], seed)
+                       for _, ids in self.items]
+            hashes = np.concatenate([np.empty(0, np.uint64), *(h for _, h in windows)])
+            starts = np.concatenate([np.empty(0, np.int64), *(s for s, _ in windows)])
+            owners = np.repeat(np.arange(len(windows)), [len(h) for _, h in windows])
+            order = np.argsort(hashes, kind="stable")
+            self.by_seed.append((seed, hashes[order], owners[order].astype(np.int32),
+                                 starts[order].astype(np.int32)))
 
     def overlaps(self, text: str | None) -> list[tuple[object, int, int, float]]:
         """(item, first word, words in place, best agreement) of each item in
@@ -88,18 +96,14 @@ class ItemIndex:
         listed = words(text)
         ids = np.fromiter((get(w, 0) for w in listed), np.int64, len(listed))
         places = set()
-        for seed, table, postings in self.by_seed:
-            starts, hashes = _seed_hashes(ids, seed)
-            if not len(starts) or not len(table):
+        for seed, table, owners, item_starts in self.by_seed:
+            if not len(table):
                 continue
-            low = np.searchsorted(table, hashes)
-            hit = np.flatnonzero(table[np.minimum(low, len(table) - 1)] == hashes)
-            for at in hit:
-                k = int(low[at])
-                while k < len(table) and table[k] == hashes[at]:
-                    item, start = postings[k]
-                    places.add((item, int(starts[at]) - start))
-                    k += 1
+            starts, hashes = _seed_hashes(ids, seed)
+            low, high = (np.searchsorted(table, hashes, side) for side in ("left", "right"))
+            for at in np.flatnonzero(high > low):
+                found = slice(low[at], high[at])
+                places.update(zip(owners[found].tolist(), (starts[at] - item_starts[found]).tolist()))
         for first, items in self.short.items():
             for at in np.flatnonzero(ids == first):
                 places.update((i, int(at)) for i in items)
@@ -113,6 +117,8 @@ class ItemIndex:
 
     def _compare(self, item: int, ids: np.ndarray, start: int) -> tuple[float, int]:
         own = self.items[item][1]
+        if len(own) < SHORTEST_PASSAGE and len(own) != len(ids):
+            return 0.0, 0
         low, high = max(0, -start), min(len(own), len(ids) - start)
         same = np.zeros(len(own) + 1, np.int64)
         same[low + 1:high + 1] = own[low:high] == ids[start + low:start + high]
