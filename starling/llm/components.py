@@ -5,7 +5,8 @@ each node's larger neighbours move to its smallest neighbour; in the second,
 its smaller neighbours do.  Both keep every component connected, and in the
 end each node has one edge, to the smallest node of its component.  A node
 with very many neighbours is joined with its minimum, never gathered, so
-adaptive execution can split it.
+adaptive execution can split it.  The minima are as many as the nodes and are
+never broadcast, however small Spark estimates them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def _towards_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     """``edges`` (a > b) regrouped at a for ``larger=False``, else at both ends."""
     at = edges if not larger else edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = at.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    joined = at.join(smallest, "a")
+    joined = at.join(smallest.hint("merge"), "a")
     if larger:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:

@@ -17,6 +17,9 @@ apart is compared in full: inside each entry, the fingerprints outside the
 entry's most frequent component with all those of other components.  A pair
 inside one component cannot change the components, so none is lost.
 
+All joins here are sort-merge joins.  Each fingerprint has 64 entries, which Spark's
+estimates do not count, so it would broadcast tables larger than the input.
+
 A null text is an empty one.  A text with fewer words than a shingle is one
 shingle; one without words has fingerprint zero, which links like any other.
 Repeated rows share their fingerprint and component.  Rows with a null id keep
@@ -102,22 +105,23 @@ def linked_components(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     entries = _entries(nodes, max_bits)
     shared = (entries.groupBy("entry").agg(F.min("simhash").alias("low"), F.max("simhash").alias("high"))
               .where("low != high"))
-    members = entries.join(shared, "entry").checkpoint()
+    members = entries.join(shared.hint("merge"), "entry").checkpoint()
     stars = (members.select("simhash", F.explode(F.array("low", "high")).alias("other"))
              .where((F.col("simhash") != F.col("other")) & (_distance("simhash", "other") <= max_bits))
              .select(F.col("simhash").alias("a"), F.col("other").alias("b")).distinct().checkpoint())
     first = components(stars).select(F.col("node").alias("simhash"), F.col("component").alias("root"))
 
-    placed = members.select("entry", "simhash").join(first, "simhash", "left").withColumn(
+    placed = members.select("entry", "simhash").join(first.hint("merge"), "simhash", "left").withColumn(
         "root", F.coalesce("root", "simhash"))
     split = (placed.groupBy("entry", "root").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("entry").agg(F.max_by("root", F.struct("n", "root")).alias("main"),
                                    F.count(F.lit(1)).alias("parts"))
              .where("parts > 1"))
-    apart = placed.join(split, "entry").checkpoint()
+    apart = placed.join(split.hint("merge"), "entry").checkpoint()
     outside = apart.where("root != main").select(
         "entry", F.col("simhash").alias("a"), F.col("root").alias("root_a"))
-    late = (outside.join(apart.select("entry", F.col("simhash").alias("b"), F.col("root").alias("root_b")), "entry")
+    others = apart.select("entry", F.col("simhash").alias("b"), F.col("root").alias("root_b"))
+    late = (outside.join(others.hint("merge"), "entry")
             .where((F.col("root_a") != F.col("root_b")) & (_distance("a", "b") <= max_bits))
             .select("a", "b"))
     return components(stars.union(late)).select(
@@ -132,11 +136,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     prints = with_fingerprint(docs.select(name(id_column), name(text)), text, shingle_words).select(
         name(id_column), "simhash").checkpoint()
     nodes = prints.groupBy("simhash").agg(F.min(name(id_column)).alias("first_id"))
-    linked = nodes.join(linked_components(nodes.select("simhash"), max_bits), "simhash", "left")
+    found = linked_components(nodes.select("simhash"), max_bits)
+    linked = nodes.join(found.hint("merge"), "simhash", "left")
     roots = linked.withColumn("root", F.coalesce("root", "simhash"))
     smallest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = roots.join(smallest, "root").select("simhash", "component_id")
-    return prints.join(named, "simhash").select(
+    named = roots.join(smallest.hint("merge"), "root").select("simhash", "component_id")
+    return prints.join(named.hint("merge"), "simhash").select(
         name(id_column), F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
 
 

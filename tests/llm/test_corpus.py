@@ -61,6 +61,28 @@ def test_simhash_components_match_all_pairs(docs):
     assert got[3]["fingerprint"] == got[4]["fingerprint"] == "0" * 16
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of all tables that are checkpointed during a test."""
+    found, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args, **kwargs):
+        found.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return found
+
+
+def test_linked_fingerprints_are_never_broadcast(spark, plans):
+    near = F.xxhash64(F.floor(F.col("id") / 2)).bitwiseXOR(F.col("id") % 2)
+    found = simhash.linked_components(spark.range(40).select(near.alias("simhash")))
+    assert found.count() == 20
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_repeated_bytes_match_brute_force(docs):
     got = _by_id(repeats.remove_repeats(docs))
     seen = set()
