@@ -10,6 +10,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,16 @@ def test_repeated_bytes_match_brute_force(docs):
         assert bytes(got[r["doc_id"]]["kept"]) == bytes(b for i, b in enumerate(data) if i not in gone)
 
 
+def test_texts_hashed_in_blocks_have_the_same_grams_and_marks():
+    data = np.random.default_rng(1).integers(97, 123, 3 * repeats.BLOCK + 5, dtype=np.uint8)
+    hashes = repeats.grams(data)
+    assert len(hashes) == len(data) - repeats.GRAM + 1
+    for at in (0, repeats.BLOCK - 1, repeats.BLOCK, 2 * repeats.BLOCK + 7, len(hashes) - 1):
+        assert hashes[at] == repeats.grams(data[at:at + repeats.GRAM])[0]
+    width = repeats.LENGTH - repeats.GRAM + 1
+    assert (repeats.marks(hashes) == np.lib.stride_tricks.sliding_window_view(hashes, width).min(axis=1)).all()
+
+
 def test_the_same_parts_in_another_order_are_no_repeat(spark):
     rule = "-" * 30
     texts = [f"{rule}{a}{rule}{b}{rule}" for a, b in (("left", "wing"), ("wing", "left"))]
