@@ -13,8 +13,6 @@ from starling.session import scratch_root
 from starling.sources.store import TableStore
 from starling.sources.tables import read_staged
 
-ORDER_TABLES = ("order_data", "line_item_data_prices", "line_item_data_products",
-                "order_delays", "transactional_campaign_data", "order_with_merchant_data")
 DIMENSION_TABLES = ("user_data", "user_credit_card", "product_list", "campaign_data",
                     "merchant_data", "staff_data")
 
@@ -83,24 +81,19 @@ def join_order_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
                                    c["order_with_merchant_data"])
 
 
-def _order_tables(spark: SparkSession, source_dir: str, paired: bool) -> dict[str, DataFrame]:
-    """The cleaned order tables, stored by order id."""
-    cleaned = S.clean_feeds(spark, source_dir, ORDER_TABLES)
+def _fact(spark: SparkSession, source_dir: str, dims: dict[str, DataFrame], paired: bool) -> DataFrame:
+    """The order fact from the staged feeds.  With ``paired``, lines carry their
+    number within the order and meet by it."""
+    cleaned = S.clean_feeds(spark, source_dir, S.ORDER_TABLES)
     if paired:
         for table in ("line_item_data_prices", "line_item_data_products"):
             cleaned[table] = W.numbered_lines(read_staged(spark, source_dir, table), clean_operations)
-    return S.store_by_order(_store(spark), cleaned)
-
-
-def _fact(spark: SparkSession, source_dir: str, dims: dict[str, DataFrame], paired: bool) -> DataFrame:
-    orders = _order_tables(spark, source_dir, paired)
-    return W.fact_order(S.fact_inputs(orders, dims, paired),
-                        orders["order_data"].select(F.col("order_id").alias("ORDER_ID")))
+    return S.fact_table(_store(spark), cleaned, dims, paired)
 
 
 def lookup_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.lookup_dimension_keys(S.fact_inputs(
-        S.clean_feeds(spark, source_dir, ORDER_TABLES), _dimensions(spark, source_dir)))
+        S.clean_feeds(spark, source_dir, S.ORDER_TABLES), _dimensions(spark, source_dir)))
 
 
 def fact_order(spark: SparkSession, source_dir: str) -> DataFrame:

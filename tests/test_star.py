@@ -6,7 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starling.operators.keys import number_rows, number_within
+from starling.plans import star as S
 from starling.plans import warehouse as W
+from starling.sources.store import TableStore
 
 
 def _dims(spark):
@@ -96,3 +98,37 @@ def test_numbering_within_groups(spark):
     df = spark.createDataFrame([("a", 3), ("a", 1), ("b", 5), ("a", 2)], "g string, v int")
     got = sorted(tuple(r) for r in number_within(df, "g", ["v"], "n").collect())
     assert got == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 5, 1)]
+
+
+def test_fact_joins_need_no_shuffle_with_large_dimensions(spark, tmp_path):
+    names = ("order_data", "line_item_data_prices", "line_item_data_products", "order_delays",
+             "transactional_campaign_data", "order_with_merchant_data")
+    tables, before = dict(zip(names, _inputs(spark))), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    expected = sorted(map(str, W.fact_order(W.fact_rows(*tables.values(), _dims(spark))).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every dimension counts as large
+    try:
+        fact = S.fact_table(TableStore(spark, str(tmp_path)), tables, _dims(spark))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, fact.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    # The only shuffles are those that numbering needs: by range, and to count ranges.
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "__range" not in line]
+
+
+def test_rows_per_order_are_those_of_the_joins(spark):
+    names = ("order_data", "line_item_data_prices", "line_item_data_products", "order_delays",
+             "transactional_campaign_data", "order_with_merchant_data")
+    tables = dict(zip(names, _inputs(spark)))
+    without_id = tables["order_data"].filter("order_id = 'O3'").withColumn("order_id", F.lit(None).cast("string"))
+    tables["order_data"] = tables["order_data"].union(tables["order_data"].limit(1)).union(without_id).union(without_id)
+    tables["order_delays"] = tables["order_delays"].union(tables["order_delays"])
+    for name in names[1:3]:
+        tables[name] = tables[name].withColumn("__line", F.row_number().over(
+            Window.partitionBy("order_id").orderBy(tables[name].columns[1])))
+    keyed = W.with_references(tables, _dims(spark))
+    for paired in (False, True):
+        expected = W.joined_orders(keyed, paired).groupBy("ORDER_ID").count()
+        assert sorted(map(str, W.rows_per_order(keyed, paired).collect())) == sorted(map(str, expected.collect()))
