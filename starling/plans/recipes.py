@@ -8,7 +8,7 @@ NULL), so each recipe is written out as the chain it applies.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +17,15 @@ from starling.operators import transforms as T
 Recipe = Callable[[DataFrame], DataFrame]
 
 
-def clean_operations(df: DataFrame, partitioned: bool = False) -> DataFrame:
+def clean_operations(df: DataFrame, partitioned: bool = False,
+                     money: Sequence[str] | None = None) -> DataFrame:
     """Operations feeds: money detection and conversion, whole-table
     deduplication, quantity parsing, index removal.  No fill, no date
     parsing, names keep their case.  ``partitioned`` says that the rows are
-    partitioned by order id already."""
+    partitioned by order id already, ``money`` which columns hold money if that is
+    known."""
     df = T.trim_headers(df)
-    df = T.parse_currency(df)
+    df = T.parse_currency(df, money)
     df = T.dedup_rows(df if partitioned else T.by_order(df))
     df = T.parse_quantity(df)
     return T.drop_index(df)

@@ -88,8 +88,10 @@ def store_by_order(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[s
 def fact_table(store: TableStore, tables: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
                paired: bool = False) -> DataFrame:
     """The order fact from cleaned order tables.  Their reference numbers are
-    looked up once and kept in ``store``."""
+    looked up, and lines paired, once and kept in ``store``."""
     keyed = W.with_references(tables, dims)
+    if paired:
+        keyed = W.with_line_pairs(keyed)
     ready = store_by_order(store, keyed)
     orders = ready["order_data"].select(F.col("order_id").alias("ORDER_ID"))
     return W.fact_order(W.joined_orders(ready, paired), orders, W.rows_per_order(ready, paired))

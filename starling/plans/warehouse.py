@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from starling.functions.expressions import money_sum, parse_timestamp, promo_label, qcol
 from starling.operators.keys import number_rows, number_within
+from starling.operators.transforms import money_columns, trim_headers
+from starling.session import is_shuffled
 
 PRODUCT_PLACEHOLDER = (-1, "PRODUCT00000", "No Product", "No Product")
 CAMPAIGN_PLACEHOLDER = (-1, "CAMPAIGN00000", "No Campaign", "No Campaign", 0.0)
@@ -39,6 +41,9 @@ FACT_COLUMNS = [
     "ORDER_QUANTITY", "DELAY_IN_DAYS", "ORDER_W_PROMO",
 ]
 
+LINE_TABLES = ("line_item_data_prices", "line_item_data_products")
+LINE_PAIRS = "line_pairs"
+
 DIMENSION_KEYS = {
     "dim_user": ("USER_REFERENCE_NUMBER", "USER_ID"),
     "dim_product": ("PRODUCT_REFERENCE_NUMBER", "PRODUCT_ID"),
@@ -244,13 +249,13 @@ def joined_orders(tables: Mapping[str, DataFrame], paired: bool = False) -> Data
     With ``paired`` false each price line of an order meets every product
     line of it (order x price line x product line); with ``paired`` true a
     price line meets only the product line of its own line number (both
-    inputs then carry ``__line``).
+    inputs then carry ``__line``, or :func:`with_line_pairs` has paired them).
     """
     o = tables["order_data"].select(
         F.col("order_id").alias("ORDER_ID"), F.col("estimated_arrival").alias("ORDER_ESTIMATED_ARRIVAL"),
         F.col("transaction_date").alias("ORDER_TRANSACTION_DATE"), "USER_REFERENCE_NUMBER")
-    with_lines = (with_paired_lines if paired else with_all_lines)(
-        o, tables["line_item_data_prices"], tables["line_item_data_products"])
+    with_lines = (o.join(_line_pairs(tables), F.col("ORDER_ID") == F.col("__l_order"), "left") if paired else
+                  with_all_lines(o, tables["line_item_data_prices"], tables["line_item_data_products"]))
     d = tables["order_delays"].select(F.col("order_id").alias("__d_order"), "delay_in_days")
     c = tables["transactional_campaign_data"].withColumnRenamed("ORDER_ID", "__c_order")
     b = tables["order_with_merchant_data"].withColumnRenamed("ORDER_ID", "__b_order")
@@ -263,9 +268,8 @@ def joined_orders(tables: Mapping[str, DataFrame], paired: bool = False) -> Data
 def rows_per_order(tables: Mapping[str, DataFrame], paired: bool = False) -> DataFrame:
     """How many rows :func:`joined_orders` has for each order id (ORDER_ID,
     ``count``), from the sides' own counts, without multiplying rows."""
-    prices, products = tables["line_item_data_prices"], tables["line_item_data_products"]
-    sides = ([(paired_lines(prices, products), "__l_order")] if paired else
-             [(prices, "order_id"), (products, "order_id")])
+    sides = ([(_line_pairs(tables), "__l_order")] if paired else
+             [(tables[t], "order_id") for t in LINE_TABLES])
     sides += [(tables["order_delays"], "order_id"), (tables["transactional_campaign_data"], "ORDER_ID"),
               (tables["order_with_merchant_data"], "ORDER_ID")]
     out, total = tables["order_data"].groupBy(F.col("order_id").alias("ORDER_ID")).agg(
@@ -320,18 +324,27 @@ def with_all_lines(orders: DataFrame, prices: DataFrame, products: DataFrame) ->
             .join(q, F.col("ORDER_ID") == F.col("__q_order"), "left"))
 
 
-def with_paired_lines(orders: DataFrame, prices: DataFrame, products: DataFrame) -> DataFrame:
-    """Every price line of an order with the product line of its number."""
-    lines = paired_lines(prices, products, ["PRODUCT_REFERENCE_NUMBER"])
-    return orders.join(lines, F.col("ORDER_ID") == F.col("__l_order"), "left")
+def with_line_pairs(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The order tables with one table of paired lines in place of price lines
+    and product lines.  Pairing shuffles by order id and line number, so store the
+    pairs where they are joined more than once."""
+    lines = paired_lines(*[tables[t] for t in LINE_TABLES], ["PRODUCT_REFERENCE_NUMBER"])
+    return {t: df for t, df in tables.items() if t not in LINE_TABLES} | {
+        LINE_PAIRS: lines.withColumnRenamed("__l_order", "order_id").drop("product_id")}
+
+
+def _line_pairs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    lines = (tables if LINE_PAIRS in tables else with_line_pairs(tables))[LINE_PAIRS]
+    return lines.withColumnRenamed("order_id", "__l_order")
 
 
 def numbered_lines(staged: DataFrame, clean) -> DataFrame:
     """Number staged line rows 1, 2, ... within each order id by
     source_file then row_index (ties by the other columns, identical rows
-    once), then clean them keeping the number in ``__line``."""
+    once), then clean them keeping the number in ``__line``.  Money is looked
+    for in the staged rows, which need no shuffle for it."""
     numbered = number_within(staged, "order_id", ["source_file", "row_index"], "__line")
-    return clean(numbered, partitioned=True)
+    return clean(numbered, partitioned=True, money=money_columns(trim_headers(staged)))
 
 
 def paired_lines(prices: DataFrame, products: DataFrame, carry: list[str] = ()) -> DataFrame:
@@ -393,11 +406,22 @@ PRESENTED = {
 
 def presentation_sales(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """One flat row for each fact row, with names in place of reference
-    numbers.  Reference numbers are unique, so no row is added or lost."""
+    numbers.  Reference numbers are unique, so no row is added or lost.
+
+    A dimension too large to broadcast is shuffled together with what it joins.
+    Where there are several, names are looked up from the reference numbers alone and
+    brought back by ORDER_REFERENCE_NUMBER, so the wide fact rows are shuffled
+    once, not once for each of them."""
+    named = {DIMENSION_KEYS[d][0]: dims[d].select(DIMENSION_KEYS[d][0], *columns)
+             for d, columns in PRESENTED.items()}
+    large = [ref for ref, names in named.items() if is_shuffled(names)]
     flat = fact
-    for dimension, columns in PRESENTED.items():
-        ref = DIMENSION_KEYS[dimension][0]
-        flat = flat.join(dims[dimension].select(ref, *columns), ref, "left")
+    if len(large) > 1:
+        for ref in large:
+            found = fact.select("ORDER_REFERENCE_NUMBER", ref).join(named.pop(ref), ref).drop(ref)
+            flat = flat.join(found, "ORDER_REFERENCE_NUMBER", "left")
+    for ref, names in named.items():
+        flat = flat.join(names, ref, "left")
     date = parse_timestamp(F.col("ORDER_TRANSACTION_DATE")).cast("date")
     return flat.select(
         "ORDER_REFERENCE_NUMBER", "ORDER_ID", date.alias("ORDER_DATE"),

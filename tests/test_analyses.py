@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 from starling.operators.profile import approx_distinct_values
 from starling.operators.references import reference_report
@@ -51,7 +52,7 @@ def test_csv_files_with_other_column_orders_are_joined_by_name(spark, tmp_path):
         (1, "x", None, "one 50%.csv"), (2, "y", None, "two.csv"), (3, "z", 9, "three.csv")]
 
 
-def test_presented_sales_keep_every_fact_row(spark):
+def _small_star(spark):
     fact = spark.createDataFrame(
         [(1, 1, -1, 5, None, 2, "O1", "2d", "2021-02-30", 2.0, 3.0, 0, "Availed"),
          (2, None, 3, -1, 4, None, "O2", None, "3/4/2021", 1.5, 2.0, 1, "Not Availed")],
@@ -65,7 +66,27 @@ def test_presented_sales_keep_every_fact_row(spark):
         dims[name] = spark.createDataFrame(
             [(n, *[f"{c} {n}" for c in columns]) for n in (-1, 1, 2, 3, 4, 5)],
             f"{ref} long, " + ", ".join(f"{c} string" for c in columns))
+    return fact, dims
+
+
+def test_presented_sales_keep_every_fact_row(spark):
+    fact, dims = _small_star(spark)
     one, two = W.presentation_sales(fact, dims).orderBy("ORDER_REFERENCE_NUMBER").collect()
     assert (one.PRODUCT_NAME, one.CAMPAIGN_NAME, one.STAFF_NAME) == ("PRODUCT_NAME -1", "CAMPAIGN_NAME 5", None)
     assert (one.ORDER_DATE, one.SALES, one.USER_ID) == (None, 6.0, "USER_ID 1")
     assert (two.ORDER_DATE, two.MERCHANT_ID) == (datetime.date(2021, 3, 4), None)
+
+
+def test_presented_sales_shuffle_whole_fact_rows_once(spark):
+    fact, dims = _small_star(spark)
+    expected = sorted(map(str, W.presentation_sales(fact, dims).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every dimension counts as large
+    try:
+        sales = W.presentation_sales(fact, dims)
+        plan = spark._jvm.PythonSQLUtils.explainString(sales._jdf.queryExecution(), "formatted")
+        assert sorted(map(str, sales.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert len([step for step in shuffles if "ORDER_ID#" in step]) == 1 < len(shuffles)

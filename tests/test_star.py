@@ -118,6 +118,25 @@ def test_fact_joins_need_no_shuffle_with_large_dimensions(spark, tmp_path):
     assert not [line for line in shuffles if "__range" not in line]
 
 
+def test_lines_are_paired_once_for_the_fact(spark, tmp_path):
+    names = ("order_data", "line_item_data_prices", "line_item_data_products", "order_delays",
+             "transactional_campaign_data", "order_with_merchant_data")
+    tables, before = dict(zip(names, _inputs(spark))), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for name in names[1:3]:
+        tables[name] = tables[name].withColumn("__line", F.row_number().over(
+            Window.partitionBy("order_id").orderBy(tables[name].columns[1])))
+    expected = sorted(map(str, W.fact_order(W.fact_rows(*tables.values(), _dims(spark), paired=True)).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every table counts as large
+    try:
+        fact = S.fact_table(TableStore(spark, str(tmp_path)), tables, _dims(spark), paired=True)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, fact.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "__range" not in line]
+
+
 def test_rows_per_order_are_those_of_the_joins(spark):
     names = ("order_data", "line_item_data_prices", "line_item_data_products", "order_delays",
              "transactional_campaign_data", "order_with_merchant_data")
